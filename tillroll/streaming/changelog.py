@@ -1,0 +1,180 @@
+"""Per-transaction state that turns feed records or raw rows into a signed changelog.
+
+Rows travel through Python as one JSON text per row (``payload``), built
+and parsed by Spark's own JSON functions, so types and nulls round-trip
+exactly and the Python step only compares keys and strings.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from tillroll.operators.prepare import complete
+from tillroll.schema import SALES_COLUMNS, SALES_SCHEMA
+
+VALUES = SALES_COLUMNS[1:]
+VALUES_SCHEMA = T.StructType([f for f in SALES_SCHEMA.fields if f.name != "transactions_id"])
+
+CHANGE_SCHEMA = "transactions_id long, sign int, payload string"
+
+
+RECORD_SCHEMA = T.StructType(
+    [T.StructField("feed_id", T.LongType()), T.StructField("ingested_us", T.LongType()), T.StructField("op", T.StringType())]
+    + VALUES_SCHEMA.fields
+)
+
+
+def payload(with_record: bool = False) -> Column:
+    """The row's values (and, with ``with_record``, the feed record's id, arrival and op) as JSON."""
+    fields = [F.col(c) for c in VALUES]
+    if with_record:
+        fields = [F.col("feed_id"), F.unix_micros("ingested_at").alias("ingested_us"), F.col("op")] + fields
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+
+
+def unpack(changes: DataFrame, with_record: bool = False) -> DataFrame:
+    """Signed rows back as typed columns: transactions_id, sign and the values."""
+    schema = RECORD_SCHEMA if with_record else VALUES_SCHEMA
+    return changes.select(
+        "transactions_id", "sign", F.from_json("payload", schema).alias("_v")
+    ).select("transactions_id", "sign", *[F.col("_v")[f.name].alias(f.name) for f in schema.fields])
+
+
+def current_rows(changes: DataFrame, with_record: bool = False) -> DataFrame:
+    """Rows present now: signed rows whose signs sum to one per (transaction, payload)."""
+    alive = changes.groupBy("transactions_id", "payload").agg(F.sum("sign").alias("sign")).filter(F.col("sign") > 0)
+    return unpack(alive, with_record)
+
+
+# ---- latest feed record per transaction -------------------------------------------------
+
+_LATEST_STATE = "ingested_us long, feed_id long, active boolean, payload string"
+
+
+def _emit(rows: list[tuple]) -> Iterator[pd.DataFrame]:
+    if rows:
+        yield pd.DataFrame(rows, columns=["transactions_id", "sign", "payload"])
+
+
+def _latest_record(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    if state.hasTimedOut:
+        state.remove()
+        return
+    records = pd.concat(list(batches), ignore_index=True)
+    if records.empty:
+        return
+    newest = records.sort_values(["ingested_us", "feed_id"], kind="mergesort").iloc[-1]
+    tid = int(key[0])
+    if state.exists:
+        ing, fid, was_active, old_payload = state.get
+        if (ing, fid) >= (int(newest["ingested_us"]), int(newest["feed_id"])):
+            return
+    else:
+        base = records["base_payload"].dropna()
+        was_active, old_payload = (True, base.iloc[0]) if len(base) else (False, None)
+    out = []
+    if was_active:
+        out.append((tid, -1, old_payload))
+    now_active = bool(newest["active"])
+    if now_active:
+        out.append((tid, 1, newest["payload"]))
+    state.update((int(newest["ingested_us"]), int(newest["feed_id"]), now_active, newest["payload"]))
+    if "timeout_us" in records.columns:
+        state.setTimeoutTimestamp(int(records["timeout_us"].max()) // 1000)
+    yield from _emit(out)
+
+
+def latest_record_changes(
+    feed: DataFrame,
+    base: DataFrame | None = None,
+    require_complete: bool = False,
+    with_record: bool = False,
+    event_time: str | None = None,
+    allowed_delay_seconds: int | None = None,
+) -> DataFrame:
+    """Signed changelog of each transaction's current row as feed records arrive.
+
+    The winning record is the latest by (ingested_at, feed_id); an older
+    record arriving late never overrides it.  A void, or an incomplete row
+    when ``require_complete``, retracts the row.  ``base`` (static loaded
+    rows) supplies a transaction's row before its first feed record.
+
+    With ``event_time`` and ``allowed_delay_seconds`` the state is bounded:
+    Spark drops records whose event time is behind the watermark and a
+    transaction's state expires once the watermark passes it.
+    """
+    active = F.col("op").isin("I", "U")
+    if require_complete:
+        active = active & complete()
+    prepared = feed.select(
+        "transactions_id",
+        F.unix_micros("ingested_at").alias("ingested_us"),
+        "feed_id",
+        F.coalesce(active, F.lit(False)).alias("active"),
+        payload(with_record).alias("payload"),
+        *([F.col(event_time)] if event_time else []),
+    )
+    if base is not None:
+        prepared = prepared.join(
+            base.select("transactions_id", payload(with_record).alias("base_payload")), "transactions_id", "left"
+        )
+    else:
+        prepared = prepared.withColumn("base_payload", F.lit(None).cast("string"))
+    timeout = GroupStateTimeout.NoTimeout
+    if event_time and allowed_delay_seconds is not None:
+        prepared = prepared.withWatermark(event_time, f"{int(allowed_delay_seconds)} seconds").withColumn(
+            "timeout_us", F.unix_micros(event_time) + F.lit(int(allowed_delay_seconds) * 1_000_000)
+        )
+        timeout = GroupStateTimeout.EventTimeTimeout
+    return prepared.groupBy("transactions_id").applyInPandasWithState(
+        _latest_record, CHANGE_SCHEMA, _LATEST_STATE, "append", timeout
+    )
+
+
+# ---- single-version raw rows per transaction --------------------------------------------
+
+_VERSION_STATE = "first_payload string, first_complete boolean, conflicting boolean, counted boolean"
+
+
+def _single_version(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    rows = pd.concat(list(batches), ignore_index=True)
+    if rows.empty:
+        return
+    if state.exists:
+        first, first_complete, conflicting, counted = state.get
+    else:
+        first, first_complete, conflicting, counted = None, False, False, False
+    for text, is_complete in zip(rows["payload"], rows["complete"]):
+        if first is None:
+            first, first_complete = text, bool(is_complete)
+        elif text != first:
+            conflicting = True
+    should_count = (not conflicting) and bool(first_complete)
+    tid = int(key[0])
+    out = []
+    if counted and not should_count:
+        out.append((tid, -1, first))
+    elif should_count and not counted:
+        out.append((tid, 1, first))
+    state.update((first, bool(first_complete), bool(conflicting), should_count))
+    yield from _emit(out)
+
+
+def single_version_changes(sales: DataFrame) -> DataFrame:
+    """Signed changelog of the loaded rows as raw rows arrive.
+
+    A transaction counts while all its rows are one version and complete;
+    a conflicting version arriving later retracts it for good.
+    """
+    prepared = sales.select(
+        "transactions_id", payload().alias("payload"), F.coalesce(complete(), F.lit(False)).alias("complete")
+    )
+    return prepared.groupBy("transactions_id").applyInPandasWithState(
+        _single_version, CHANGE_SCHEMA, _VERSION_STATE, "append", GroupStateTimeout.NoTimeout
+    )
