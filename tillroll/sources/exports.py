@@ -15,10 +15,10 @@ from tillroll.schema import MAX_CATEGORY_LENGTH, MAX_GENDER_LENGTH, SALES_COLUMN
 
 HEADER = ",".join(SALES_COLUMNS)
 
-_INTEGER = r"^-?[0-9]+$"
-_AMOUNT = r"^-?[0-9]+(\.[0-9]+)?$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+_INTEGER = r"^-?[0-9]+\z"
+_AMOUNT = r"^-?[0-9]+(\.[0-9]+)?\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def strip_carriage_return(line: Column) -> Column:

@@ -74,7 +74,7 @@ def conform_sales(df: DataFrame) -> DataFrame:
         "sale_date",
         _checked(
             "sale_time",
-            F.col("sale_time").rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"),
+            F.col("sale_time").rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"),
             "not an HH:mm:ss time",
         ).alias("sale_time"),
         "customer_id",
