@@ -58,13 +58,13 @@ def test_report_plans_stay_in_the_jvm(spark):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_scan_prunes_columns_and_cleaning_shuffles_once(spark):
+def test_scan_prunes_columns_and_cleaning_uses_hash_aggregation(spark):
     sales = read_sales(spark, data_dir("sf0.001"))
     plan = sales.select("category").filter("category = 'Beauty'")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(category), EqualTo(category,Beauty)]" in plan
     assert "ReadSchema: struct<category:string>" in plan
     cleaned = _plan(prepare.clean_sales(sales))
-    assert cleaned.count("Exchange") == 1
+    assert "HashAggregate" in cleaned and "SortAggregate" not in cleaned
 
 
 def test_tiles_do_not_use_a_single_partition_window(spark):

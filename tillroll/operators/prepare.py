@@ -9,7 +9,7 @@ is allowed).  Enrichment appends profit, margin, age group and weekday.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import bands, calendar, money
@@ -55,13 +55,16 @@ def version_bounds(raw: DataFrame, key: str = "transactions_id", columns: list[s
 
 
 def single_version_rows(raw: DataFrame, key: str = "transactions_id") -> DataFrame:
-    """One row per key whose rows are all identical; keys with two versions are dropped."""
-    columns = [c for c in raw.columns if c != key]
-    return (
-        version_bounds(raw, key, columns)
-        .filter(F.col("lo").eqNullSafe(F.col("hi")))
-        .select(F.col(key), *[F.col("lo")[c].alias(c) for c in columns])
-    )
+    """One row per key whose rows are all identical; keys with two versions are dropped.
+
+    Exact copies collapse in a hash aggregation that combines map-side, so
+    a row copied many times is reduced before it is shuffled; the distinct
+    versions are then counted per key with a window, and keys with more
+    than one version are dropped.
+    """
+    versions = raw.distinct()
+    count = F.count(F.lit(1)).over(Window.partitionBy(key))
+    return versions.withColumn("_versions", count).filter(F.col("_versions") == 1).drop("_versions")
 
 
 def drop_incomplete(df: DataFrame, required: list[str] = REQUIRED_COLUMNS) -> DataFrame:

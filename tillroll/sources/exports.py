@@ -80,7 +80,9 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("_text") == HEADER, F.lit("header"))
         .otherwise(F.lit("data"))
         .alias("kind"),
-        F.split("_text", ",", -1).alias("_fields"),
+        # The split comes out of a one-row generator, so filters on the parsed
+        # fields cannot be pushed below it and re-split the line per reference.
+        F.explode(F.array(F.split("_text", ",", -1))).alias("_fields"),
     )
     raw_fields = {
         c: F.when(F.size("_fields") == len(SALES_COLUMNS), F.nullif(F.trim(F.col("_fields")[i]), F.lit("")))
@@ -100,10 +102,12 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("_t_transactions_id").isNull(), F.lit("missing_id"))
         .when(bad, F.lit("bad_value"))
     )
+    # Another one-row generator: the valid/rejected filters then read the
+    # computed reason instead of re-evaluating every field check.
+    result = F.struct(reason.alias("reason"), *[parsed[c].alias(c) for c in SALES_COLUMNS])
     return with_text.select(
-        "file_name", "line_no", "line", "kind", reason.alias("reason"),
-        *[parsed[c].alias(c) for c in SALES_COLUMNS],
-    )
+        "file_name", "line_no", "line", "kind", F.explode(F.array(result)).alias("_parsed")
+    ).select("file_name", "line_no", "line", "kind", "_parsed.*")
 
 
 def valid_rows(parsed: DataFrame) -> DataFrame:
