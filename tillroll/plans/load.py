@@ -152,7 +152,9 @@ MERGE_FEED_UPSERT_SQL = f"WITH {CLEAN_SALES},{_LATEST_FEED}\nSELECT {LOADED_COLU
 
 def feed_change_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many transactions and feed records each merge outcome touched."""
-    state = feed.merge_state(prepare.clean_sales(read_sales(spark, source_dir)), read_feed(spark, source_dir))
+    state = feed.merge_state(
+        prepare.clean_sales(read_sales(spark, source_dir)), read_feed(spark, source_dir), count_records=True
+    )
     return feed.change_outcomes(state)
 
 
