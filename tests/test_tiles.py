@@ -31,6 +31,6 @@ def test_percentiles_equal_interpolation(spark):
     values = [float((i * 37) % 101) for i in range(250)] + [None, None]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, v double").repartition(5)
     ps = (0.25, 0.5, 0.75, 0.9, 0.95)
-    got = tiles.exact_percentiles(df, "v", ps, ["a", "b", "c", "d", "e"], "id").first()
+    got = tiles.exact_percentiles(df, "v", ps, ["a", "b", "c", "d", "e"]).first()
     expected = np.percentile([v for v in values if v is not None], [p * 100 for p in ps])
     assert list(got) == pytest.approx(list(expected))

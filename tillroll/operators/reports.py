@@ -47,7 +47,7 @@ def dataset_overview(sales: DataFrame) -> DataFrame:
 
 def sale_percentiles(sales: DataFrame, ps: Sequence[float] = PERCENTILES, names: Sequence[str] = PERCENTILE_NAMES) -> DataFrame:
     """Exact interpolated percentiles of ``total_sale``; not rounded."""
-    return tiles.exact_percentiles(sales, "total_sale", ps, names, tie_break="transactions_id")
+    return tiles.exact_percentiles(sales, "total_sale", ps, names)
 
 
 def approx_sale_percentiles(

@@ -80,31 +80,71 @@ def ntile(df: DataFrame, order: Sequence[Column], tiles: int, name: str) -> Data
     return placed.withColumn(name, tile_of(F.col("_pos"), F.col("_n"), tiles)).drop("_pos", "_n")
 
 
+def weighted_positions(df: DataFrame, order: Sequence[Column], weight: str) -> DataFrame:
+    """``df`` plus ``_start``: the total ``weight`` of all rows before each row in ``order``.
+
+    Like ``global_positions``, but each row stands for ``weight`` rows.  The
+    running weight inside a partition is a window over that partition's
+    rows only, so no window spans more than one sorted partition.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    placed = (
+        df.orderBy(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_row", F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_IN_PARTITION_MASK)))
+        .checkpoint(eager=True)
+    )
+    inside = Window.partitionBy("_part").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    before = placed.withColumn("_before", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
+    offsets = (
+        placed.groupBy("_part")
+        .agg(F.sum(weight).alias("_w"))
+        .select(
+            "_part",
+            F.coalesce(
+                F.sum("_w").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            ).alias("_offset"),
+            F.sum("_w").over(Window.partitionBy()).alias("_n"),
+        )
+    )
+    return (
+        before.join(F.broadcast(offsets), "_part")
+        .withColumn("_start", F.col("_offset") + F.col("_before"))
+        .drop("_part", "_row", "_offset", "_before")
+    )
+
+
 def exact_percentiles(
     df: DataFrame,
     value: str,
     probabilities: Sequence[float],
     names: Sequence[str],
-    tie_break: str,
 ) -> DataFrame:
     """One row of continuous (interpolated) percentiles of the non-null ``value``.
 
     Position h = p (n - 1); the result is v[floor h] + (h - floor h) (v[floor h + 1] - v[floor h]).
-    Only the rows at the needed positions survive the filter, so the final
-    aggregate sees at most two rows per percentile.  All null without values.
+    Values are first reduced to (value, count), combined map-side, so only
+    distinct values are sorted; a value covers positions [start, start +
+    count).  The final aggregate sees at most two rows per percentile.  All
+    null without values.
     """
-    values = df.filter(F.col(value).isNotNull()).select(value, tie_break)
-    placed = global_positions(values, [F.col(value).asc(), F.col(tie_break).asc()])
+    counts = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_w"))
+    placed = weighted_positions(counts, [F.col(value).asc()], "_w")
+    end = F.col("_start") + F.col("_w")
     h = {p: F.lit(float(p)) * (F.col("_n") - 1).cast("double") for p in probabilities}
     lo = {p: F.floor(h[p]).cast("long") for p in probabilities}
+
+    def covers(k):
+        return (F.col("_start") <= k) & (k < end)
+
     wanted = F.lit(False)
     for p in probabilities:
-        wanted = wanted | (F.col("_pos") == lo[p]) | (F.col("_pos") == lo[p] + 1)
+        wanted = wanted | covers(lo[p]) | covers(lo[p] + 1)
     picked = placed.filter(wanted)
     aggs = []
     for p, name in zip(probabilities, names):
-        v_lo = F.max(F.when(F.col("_pos") == lo[p], F.col(value)))
-        v_hi = F.max(F.when(F.col("_pos") == lo[p] + 1, F.col(value)))
+        v_lo = F.max(F.when(covers(lo[p]), F.col(value)))
+        v_hi = F.max(F.when(covers(lo[p] + 1), F.col(value)))
         frac = F.max(h[p] - F.floor(h[p]))
         aggs.append((v_lo + frac * (F.coalesce(v_hi, v_lo) - v_lo)).alias(name))
     return picked.agg(*aggs)
