@@ -1,10 +1,12 @@
 """Structured Streaming jobs over the change feed, raw sales and export lines.
 
-Stateful jobs keep per-transaction state in the query checkpoint and write
-a *signed changelog*: when a transaction's current row changes, the old row
-is retracted (sign -1) and the new one added (sign +1).  Dashboards are
-additive sums over that log, so corrections replace earlier values instead
-of adding to them, late records are counted however late they are, and a
-restart resumes from the checkpoint without loss or double counting (file
-sinks and batch-id keyed writes are idempotent).
+Stateful jobs keep their state in the JVM state store of a streaming
+aggregation (latest record per transaction; least and greatest version of
+a raw row) and write each micro-batch's changed keys to a keyed sink whose
+folders merge with the same max/min, so replaying a batch after a failure
+changes nothing.  Dashboards (daily revenue, customer 360, monthly summary)
+are read from those sinks.  Stateless jobs (de-duplication, quarantine,
+export ingestion) use Spark's exactly-once file sink.  The watermarked
+daily revenue job bounds its state with event-time timeouts and writes a
+signed changelog instead.
 """

@@ -1,4 +1,9 @@
-"""Per-transaction state that turns feed records or raw rows into a signed changelog.
+"""Per-transaction state with expiry that turns feed records into a signed changelog.
+
+Used where the state must stay bounded: a transaction's state expires once
+the event-time watermark passes it, and each change is written as a
+retraction of the old row (sign -1) and an addition of the new (sign +1),
+so daily sums over the log stay exact while old state is dropped.
 
 Rows travel through Python as one JSON text per row (``payload``), built
 and parsed by Spark's own JSON functions, so types and nulls round-trip
@@ -24,32 +29,16 @@ VALUES_SCHEMA = T.StructType([f for f in SALES_SCHEMA.fields if f.name != "trans
 CHANGE_SCHEMA = "transactions_id long, sign int, payload string"
 
 
-RECORD_SCHEMA = T.StructType(
-    [T.StructField("feed_id", T.LongType()), T.StructField("ingested_us", T.LongType()), T.StructField("op", T.StringType())]
-    + VALUES_SCHEMA.fields
-)
-
-
-def payload(with_record: bool = False) -> Column:
-    """The row's values (and, with ``with_record``, the feed record's id, arrival and op) as JSON."""
-    fields = [F.col(c) for c in VALUES]
-    if with_record:
-        fields = [F.col("feed_id"), F.unix_micros("ingested_at").alias("ingested_us"), F.col("op")] + fields
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+def payload() -> Column:
+    """The row's 10 values as JSON text."""
+    return F.to_json(F.struct(*[F.col(c) for c in VALUES]), {"ignoreNullFields": "false"})
 
 
-def unpack(changes: DataFrame, with_record: bool = False) -> DataFrame:
-    """Signed rows back as typed columns: transactions_id, sign and the values."""
-    schema = RECORD_SCHEMA if with_record else VALUES_SCHEMA
+def unpack(changes: DataFrame) -> DataFrame:
+    """Signed rows back as typed columns: transactions_id, sign and the 10 values."""
     return changes.select(
-        "transactions_id", "sign", F.from_json("payload", schema).alias("_v")
-    ).select("transactions_id", "sign", *[F.col("_v")[f.name].alias(f.name) for f in schema.fields])
-
-
-def current_rows(changes: DataFrame, with_record: bool = False) -> DataFrame:
-    """Rows present now: signed rows whose signs sum to one per (transaction, payload)."""
-    alive = changes.groupBy("transactions_id", "payload").agg(F.sum("sign").alias("sign")).filter(F.col("sign") > 0)
-    return unpack(alive, with_record)
+        "transactions_id", "sign", F.from_json("payload", VALUES_SCHEMA).alias("_v")
+    ).select("transactions_id", "sign", *[F.col("_v")[c].alias(c) for c in VALUES])
 
 
 # ---- latest feed record per transaction -------------------------------------------------
@@ -94,7 +83,6 @@ def latest_record_changes(
     feed: DataFrame,
     base: DataFrame | None = None,
     require_complete: bool = False,
-    with_record: bool = False,
     event_time: str | None = None,
     allowed_delay_seconds: int | None = None,
 ) -> DataFrame:
@@ -117,12 +105,12 @@ def latest_record_changes(
         F.unix_micros("ingested_at").alias("ingested_us"),
         "feed_id",
         F.coalesce(active, F.lit(False)).alias("active"),
-        payload(with_record).alias("payload"),
+        payload().alias("payload"),
         *([F.col(event_time)] if event_time else []),
     )
     if base is not None:
         prepared = prepared.join(
-            base.select("transactions_id", payload(with_record).alias("base_payload")), "transactions_id", "left"
+            base.select("transactions_id", payload().alias("base_payload")), "transactions_id", "left"
         )
     else:
         prepared = prepared.withColumn("base_payload", F.lit(None).cast("string"))
@@ -135,46 +123,3 @@ def latest_record_changes(
     return prepared.groupBy("transactions_id").applyInPandasWithState(
         _latest_record, CHANGE_SCHEMA, _LATEST_STATE, "append", timeout
     )
-
-
-# ---- single-version raw rows per transaction --------------------------------------------
-
-_VERSION_STATE = "first_payload string, first_complete boolean, conflicting boolean, counted boolean"
-
-
-def _single_version(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    if rows.empty:
-        return
-    if state.exists:
-        first, first_complete, conflicting, counted = state.get
-    else:
-        first, first_complete, conflicting, counted = None, False, False, False
-    for text, is_complete in zip(rows["payload"], rows["complete"]):
-        if first is None:
-            first, first_complete = text, bool(is_complete)
-        elif text != first:
-            conflicting = True
-    should_count = (not conflicting) and bool(first_complete)
-    tid = int(key[0])
-    out = []
-    if counted and not should_count:
-        out.append((tid, -1, first))
-    elif should_count and not counted:
-        out.append((tid, 1, first))
-    state.update((first, bool(first_complete), bool(conflicting), should_count))
-    yield from _emit(out)
-
-
-def single_version_changes(sales: DataFrame) -> DataFrame:
-    """Signed changelog of the loaded rows as raw rows arrive.
-
-    A transaction counts while all its rows are one version and complete;
-    a conflicting version arriving later retracts it for good.
-    """
-    prepared = sales.select(
-        "transactions_id", payload().alias("payload"), F.coalesce(complete(), F.lit(False)).alias("complete")
-    )
-    return prepared.groupBy("transactions_id").applyInPandasWithState(
-        _single_version, CHANGE_SCHEMA, _VERSION_STATE, "append", GroupStateTimeout.NoTimeout
-    )
