@@ -5,8 +5,9 @@ import tempfile
 from tests.conftest import data_dir
 from tests.helpers import rows_of
 from tillroll.operators import customers, prepare, reports, rfm
-from tillroll.plans import load
+from tillroll.plans import load, suite
 from tillroll.plans.reports import loaded_sales
+from tillroll.schema import SALES_COLUMNS
 from tillroll.sources import read_sales, versioned
 
 
@@ -71,3 +72,15 @@ def test_tiles_do_not_use_a_single_partition_window(spark):
     sales = loaded_sales(spark, data_dir("sf0.001"))
     plan = _plan(rfm.rfm_scores(sales))
     assert "ntile" not in plan.lower()
+
+
+def test_report_suite_stores_every_report_as_computed_on_the_snapshot(spark):
+    target = tempfile.mkdtemp(prefix="suite-")
+    loaded = load.run_load(read_sales(spark, data_dir("sf0.001")), target)
+    listing = suite.run_report_suite(spark, loaded.snapshot, target + "/reports", concurrency=3).collect()
+    assert [r["report"] for r in listing] == list(suite.REPORTS)
+    sales = load.read_snapshot(spark, loaded.snapshot).select(*SALES_COLUMNS)
+    for r in listing:
+        stored = spark.read.parquet(r["path"])
+        assert stored.count() == r["rows"]
+        assert rows_of(stored) == rows_of(suite.REPORTS[r["report"]](sales)), r["report"]

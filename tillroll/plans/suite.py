@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -45,13 +47,23 @@ SUITE_SCHEMA = T.StructType(
 )
 
 
-def run_report_suite(spark: SparkSession, snapshot: str, target: str) -> DataFrame:
-    """Write each report over ``snapshot`` as a new version under ``target``; list what was written."""
+def run_report_suite(spark: SparkSession, snapshot: str, target: str, concurrency: int = 4) -> DataFrame:
+    """Write each report over ``snapshot`` as a new version under ``target``; list what was written.
+
+    Most reports reduce the snapshot to a few rows and leave executors idle
+    in their final stages, so up to ``concurrency`` of them are submitted at
+    once from separate threads.  Each writes its own table, and the listing
+    keeps the order of ``REPORTS``.
+    """
     sales = read_snapshot(spark, snapshot).select(*SALES_COLUMNS)
-    written = []
-    for name, build in REPORTS.items():
+
+    def write(item):
+        name, build = item
         path = versioned.write_version(build(sales), f"{target}/{name}")
-        written.append((name, path, spark.read.parquet(path).count()))
+        return name, path, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        written = list(pool.map(write, REPORTS.items()))
     publish_views(spark, snapshot)
     return spark.createDataFrame(written, SUITE_SCHEMA)
 
