@@ -7,6 +7,7 @@ merges are replayed together; see ``merge_replay``.
 from __future__ import annotations
 
 import base64
+import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -14,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.merge_replay import MergeReplay, joined
@@ -23,11 +24,14 @@ from tillroll.llm.units import cut_units
 #: The published split pattern of the rank files; each match is encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+
 class ByteBpe:
     """A byte-level vocabulary given as the rank of each token."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
+        spelled = {rank: token for token, rank in ranks.items()}
+        self.tokens = pa.array([spelled.get(i, b"") for i in range(max(ranks.values()) + 1)], pa.binary())
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         merges = {
             (ranks[token[:i]], ranks[token[i:]]): rank
@@ -85,22 +89,50 @@ def encode(text: Column, ranks_path: str, split_pattern: str = SPLIT_PATTERN) ->
     return to_ids(text)
 
 
+def spell(table: pa.Array, lists: pa.ListArray) -> pa.BinaryArray:
+    """Join, for each list of ids, their entries of ``table``; a null list gives no bytes."""
+    lists = pc.fill_null(lists, pa.scalar([], lists.type))
+    # The entries of a batch lie one after another: a text is the stretch between two of their edges.
+    pieces = pc.take(table, lists.flatten())
+    sizes = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))])
+    edges = np.frombuffer(pieces.buffers()[1], np.int32)[sizes.astype(np.int64)]
+    return pa.BinaryArray.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(edges), pieces.buffers()[2]])
+
+
 def decode(ids: Column, ranks_path: str) -> Column:
     """The bytes that token ids stand for; a null list decodes to no bytes."""
 
     @F.arrow_udf("binary")
     def to_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ranks = load_ranks(ranks_path).ranks
-        tokens = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            tokens[rank] = token
-        table = pa.array(tokens, pa.binary())
+        table = load_ranks(ranks_path).tokens
         for lists in batches:
-            lists = pc.fill_null(lists, pa.scalar([], lists.type))
-            # The tokens of a batch lie one after another: a text is the stretch between two of their edges.
-            pieces = pc.take(table, lists.flatten())
-            sizes = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))])
-            edges = np.frombuffer(pieces.buffers()[1], np.int32)[sizes.astype(np.int64)]
-            yield pa.BinaryArray.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(edges), pieces.buffers()[2]])
+            yield spell(table, lists)
 
     return to_bytes(ids)
+
+
+def round_trip_digests(docs: DataFrame, ranks_path: str, split_pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """Encode and decode every text, keeping only digests of the ids and the bytes.
+
+    Returns ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the decimal ids joined
+    by commas) and ``decoded_sha256``, one row per input row.  A null text
+    counts as empty: no tokens, and the digest of nothing.  Only ``doc_id`` and
+    ``text`` are read, and the ids never leave the task.
+    """
+
+    @F.arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
+    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe, pattern = load_ranks(ranks_path), regex.compile(split_pattern)
+        numbers = pa.array([b"%d," % i for i in range(len(bpe.tokens))], pa.binary())
+
+        def sha256(values: pa.BinaryArray, cut: int = 0) -> pa.Array:
+            views = (memoryview(v.as_buffer()) for v in values)
+            return pa.array([hashlib.sha256(v[: len(v) - cut]).hexdigest() for v in views], pa.string())
+
+        for texts in batches:
+            ids = encode_texts(texts, bpe, pattern)
+            counts = pc.list_value_length(ids).cast(pa.int64())
+            found = [counts, sha256(spell(numbers, ids), cut=1), sha256(spell(bpe.tokens, ids))]
+            yield pa.StructArray.from_arrays(found, ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select("doc_id", digests("text").alias("found")).select("doc_id", "found.*")
