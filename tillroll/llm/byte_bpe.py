@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.merge_replay import MergeReplay, joined
-from tillroll.llm.units import cut_units
+from tillroll.llm.units import Remembered, cut_units
 
 #: The published split pattern of the rank files; each match is encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -64,17 +64,31 @@ def load_ranks(path: str) -> ByteBpe:
         return ByteBpe({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
 
-def encode_texts(texts: pa.Array, bpe: ByteBpe, pattern: regex.Pattern) -> pa.ListArray:
-    """Token ids of each text of a batch; a null text has none."""
-    units = cut_units(texts, b".,;:!?")
-    if not len(units.distinct):
-        return pa.array([[]] * len(texts), pa.list_(pa.int32()))
-    matches = [pattern.findall(u) for u in units.distinct.to_pylist()]
-    words = pa.array([w for found in matches for w in found], pa.string()).dictionary_encode()
-    per_word = pc.take(bpe.encode(words.dictionary), words.indices)
-    # The words of a unit follow each other, so its ids are one stretch of the flattened lists.
-    per_unit = joined(per_word, np.concatenate([[0], np.cumsum([len(m) for m in matches])]))
-    return joined(pc.take(per_unit, pa.array(units.codes)), units.bounds)
+class TextEncoder:
+    """Encodes batches of texts, remembering the ids of the units it has seen."""
+
+    def __init__(self, bpe: ByteBpe, split_pattern: str):
+        self.bpe, self.pattern = bpe, regex.compile(split_pattern)
+        self.known = Remembered(self.encode_units)
+
+    def encode_units(self, units: pa.Array) -> pa.ListArray:
+        matches = [self.pattern.findall(u) for u in units.to_pylist()]
+        words = pa.array([w for found in matches for w in found], pa.string()).dictionary_encode()
+        per_word = pc.take(self.bpe.encode(words.dictionary), words.indices)
+        # The words of a unit follow each other, so its ids are one stretch of the flattened lists.
+        return joined(per_word, np.concatenate([[0], np.cumsum([len(m) for m in matches])]))
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Token ids of each text of a batch; a null text has none."""
+        units = cut_units(texts, b".,;:!?")
+        if not len(units.distinct):
+            return pa.array([[]] * len(texts), pa.list_(pa.int32()))
+        return joined(pc.take(self.known.of(units.distinct), pa.array(units.codes)), units.bounds)
+
+
+@lru_cache(maxsize=2)
+def text_encoder(ranks_path: str, split_pattern: str = SPLIT_PATTERN) -> TextEncoder:
+    return TextEncoder(load_ranks(ranks_path), split_pattern)
 
 
 def encode(text: Column, ranks_path: str, split_pattern: str = SPLIT_PATTERN) -> Column:
@@ -82,9 +96,9 @@ def encode(text: Column, ranks_path: str, split_pattern: str = SPLIT_PATTERN) ->
 
     @F.arrow_udf("array<int>")
     def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe, pattern = load_ranks(ranks_path), regex.compile(split_pattern)
+        encoder = text_encoder(ranks_path, split_pattern)
         for texts in batches:
-            yield encode_texts(texts, bpe, pattern)
+            yield encoder.encode(texts)
 
     return to_ids(text)
 
@@ -122,17 +136,18 @@ def round_trip_digests(docs: DataFrame, ranks_path: str, split_pattern: str = SP
 
     @F.arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
     def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe, pattern = load_ranks(ranks_path), regex.compile(split_pattern)
-        numbers = pa.array([b"%d," % i for i in range(len(bpe.tokens))], pa.binary())
+        encoder = text_encoder(ranks_path, split_pattern)
+        tokens = encoder.bpe.tokens
+        numbers = pa.array([b"%d," % i for i in range(len(tokens))], pa.binary())
 
         def sha256(values: pa.BinaryArray, cut: int = 0) -> pa.Array:
             views = (memoryview(v.as_buffer()) for v in values)
             return pa.array([hashlib.sha256(v[: len(v) - cut]).hexdigest() for v in views], pa.string())
 
         for texts in batches:
-            ids = encode_texts(texts, bpe, pattern)
+            ids = encoder.encode(texts)
             counts = pc.list_value_length(ids).cast(pa.int64())
-            found = [counts, sha256(spell(numbers, ids), cut=1), sha256(spell(bpe.tokens, ids))]
+            found = [counts, sha256(spell(numbers, ids), cut=1), sha256(spell(tokens, ids))]
             yield pa.StructArray.from_arrays(found, ["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return docs.select("doc_id", digests("text").alias("found")).select("doc_id", "found.*")

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_bpe, token_counts
+from tillroll.llm import byte_bpe, genetic_packing, packed_ids, token_counts
 
 
 def read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -32,3 +32,13 @@ def document_byte_bpe(spark: SparkSession, source_dir: str) -> DataFrame:
     return byte_bpe.round_trip_digests(
         read(spark, source_dir, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken")
     )
+
+
+def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's token pieces, packed into sequences of 4096."""
+    return genetic_packing.pack_documents(read(spark, source_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def document_id_matrices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token ids of every document in packed binary rows of 2048."""
+    return packed_ids.packed_ids(read(spark, source_dir, "documents"), tokenizer_file("word_bpe_49k.json"))

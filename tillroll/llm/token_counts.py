@@ -11,7 +11,6 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +36,18 @@ def separate_marks(tokenizer) -> bytes:
     return "".join(m for m in ".,;:!?" if m not in added).encode()
 
 
+@lru_cache(maxsize=2)
+def piece_counts(path: str) -> tuple[Remembered, bytes]:
+    """Token counts by unit, kept for the life of the worker, and the marks to cut at."""
+    tokenizer = load_tokenizer(path)
+
+    def count(units: pa.Array) -> pa.Array:
+        found = tokenizer.encode_batch(units.to_pylist(), add_special_tokens=False)
+        return pa.array([len(e) for e in found], pa.int64())
+
+    return Remembered(count), separate_marks(tokenizer)
+
+
 def token_count(text: Column, tokenizer_path: str) -> Column:
     """Tokens of ``text``, without begin, end or other added special tokens.
 
@@ -47,12 +58,10 @@ def token_count(text: Column, tokenizer_path: str) -> Column:
 
     @F.arrow_udf("bigint")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = load_tokenizer(tokenizer_path)
-        pieces = Remembered(lambda new: [len(e.ids) for e in tokenizer.encode_batch(new, add_special_tokens=False)])
-        marks = separate_marks(tokenizer)
+        pieces, marks = piece_counts(tokenizer_path)
         for texts in batches:
             units = cut_units(texts, marks)
-            yield pa.array(units.totals(np.array(pieces.of(units.distinct), np.int64)))
+            yield pa.array(units.totals(pieces.of(units.distinct).to_numpy()))
 
     return count(text)
 

@@ -69,15 +69,23 @@ def cut_units(texts: pa.Array, apart: bytes = b"") -> Units:
 
 
 class Remembered:
-    """Results by unit, kept over the batches of a task and dropped when too many."""
-
-    def __init__(self, work_out: Callable[[list[str]], list], most: int = 1_000_000):
-        self.work_out, self.most, self.known = work_out, most, {}
-
-    def of(self, units: pa.Array) -> list:
-        names = units.to_pylist()
-        if len(self.known) > self.most:
-            self.known.clear()
-        if new := [u for u in names if u not in self.known]:
-            self.known.update(zip(new, self.work_out(new), strict=True))
-        return [self.known[u] for u in names]
+    """Results by unit, kept over the batches and tasks of a worker and dropped when too many."""
+
+    def __init__(self, work_out: Callable[[pa.Array], pa.Array], most: int = 1_500_000):
+        self.work_out, self.most = work_out, most
+        self.units = self.results = None
+
+    def of(self, units: pa.Array) -> pa.Array:
+        """The result of each unit; ``units`` are distinct."""
+        if self.units is None or len(self.units) + len(units) > self.most:
+            self.units, self.results = units, self.work_out(units)
+            return self.results
+        at = pc.index_in(units, value_set=self.units)
+        if at.null_count:
+            new = pc.filter(units, pc.is_null(at))
+            place = at.to_numpy(zero_copy_only=False)
+            place[np.isnan(place)] = len(self.units) + np.arange(len(new))
+            self.units = pa.concat_arrays([self.units, new])
+            self.results = pa.concat_arrays([self.results, self.work_out(new)])
+            at = pa.array(place.astype(np.int64))
+        return pc.take(self.results, at)

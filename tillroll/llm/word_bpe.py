@@ -19,7 +19,7 @@ import regex
 
 from tillroll.llm.merge_replay import MergeReplay, joined
 from tillroll.llm.token_counts import load_tokenizer
-from tillroll.llm.units import cut_units
+from tillroll.llm.units import Remembered, cut_units
 
 
 def byte_letters() -> list[str]:
@@ -50,6 +50,7 @@ class WordBpe:
         self.pattern = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.added = regex.compile("|".join(regex.escape(t["content"]) for t in parts["added_tokens"]) or r"(?!)")
         self.tokenizer = load_tokenizer(path)
+        self.known = Remembered(self.encode_units)
 
     def words(self, unit: str) -> list[str]:
         if not unit.isascii():  # a capital sigma becomes the same letter in any place
@@ -73,9 +74,14 @@ class WordBpe:
         that stretch.
         """
         units = cut_units(texts, b".,;:!?")
-        bare = pc.ascii_lower(pc.ascii_trim_whitespace(units.distinct))
+        if not len(units.distinct):
+            return pa.array([[]] * len(texts), pa.list_(pa.int32()))
+        return joined(pc.take(self.known.of(units.distinct), pa.array(units.codes)), units.bounds)
+
+    def encode_units(self, units: pa.Array) -> pa.ListArray:
+        bare = pc.ascii_lower(pc.ascii_trim_whitespace(units))
         plain = pc.and_(pc.string_is_ascii(bare), pc.utf8_is_alpha(bare))  # one word each, for most units
-        others = pc.filter(units.distinct, pc.invert(plain)).to_pylist()
+        others = pc.filter(units, pc.invert(plain)).to_pylist()
         special = [i for i, u in enumerate(others) if "<" in u and self.added.search(u)]
         found = [self.words(u) for u in others]
         for i in special:
@@ -93,7 +99,7 @@ class WordBpe:
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
         place[order[len(singles) + np.array(special, int)]] = len(order) + np.arange(len(special))
-        return joined(pc.take(per_unit, pa.array(place[units.codes])), units.bounds)
+        return pc.take(per_unit, pa.array(place))
 
 
 @lru_cache(maxsize=2)
