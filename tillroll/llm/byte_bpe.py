@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.merge_replay import MergeReplay, joined
-from tillroll.llm.units import Remembered, cut_units
+from tillroll.llm.units import Remembered, blocks, cut_units
 
 #: The published split pattern of the rank files; each match is encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -80,10 +80,13 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Token ids of each text of a batch; a null text has none."""
+        return pa.concat_arrays([self.encode_block(b) for b in blocks(texts)] or [pa.array([], pa.list_(pa.int32()))])
+
+    def encode_block(self, texts: pa.StringArray) -> pa.ListArray:
         units = cut_units(texts, b".,;:!?")
-        if not len(units.distinct):
+        if not len(units.keys):
             return pa.array([[]] * len(texts), pa.list_(pa.int32()))
-        return joined(pc.take(self.known.of(units.distinct), pa.array(units.codes)), units.bounds)
+        return joined(pc.take(self.known.of(units), pa.array(units.codes)), units.bounds)
 
 
 @lru_cache(maxsize=2)

@@ -18,9 +18,16 @@ import pyarrow.compute as pc
 _NO_MERGE = np.int32(2**31 - 1)
 
 
+def starts_run(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    starts = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=starts[1:])
+    return starts
+
+
 def without_repeats(positions: np.ndarray) -> np.ndarray:
     positions = np.sort(positions)
-    return positions[np.diff(positions, prepend=-1) > 0]
+    return positions[starts_run(positions)]
 
 
 class MergeReplay:
@@ -64,7 +71,7 @@ class MergeReplay:
             if len(at):
                 order = np.argsort(found, kind="stable")
                 at, found = at[order], found[order]
-                first = np.flatnonzero(np.diff(found, prepend=-1))
+                first = np.flatnonzero(starts_run(found))
                 for rank, positions in zip(found[first].tolist(), np.split(at, first[1:]), strict=True):
                     if rank not in index:
                         heapq.heappush(waiting, rank)

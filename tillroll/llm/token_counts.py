@@ -11,11 +11,12 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.units import Remembered, cut_units
+from tillroll.llm.units import Remembered, blocks, cut_units
 
 
 @lru_cache(maxsize=2)
@@ -60,8 +61,10 @@ def token_count(text: Column, tokenizer_path: str) -> Column:
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces, marks = piece_counts(tokenizer_path)
         for texts in batches:
-            units = cut_units(texts, marks)
-            yield pa.array(units.totals(pieces.of(units.distinct).to_numpy()))
+            for block in blocks(texts):
+                units = cut_units(block, marks)
+                counts = pieces.of(units).to_numpy() if len(units.keys) else np.zeros(0, np.int64)
+                yield pa.array(units.totals(counts))
 
     return count(text)
 

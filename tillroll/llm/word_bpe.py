@@ -19,7 +19,7 @@ import regex
 
 from tillroll.llm.merge_replay import MergeReplay, joined
 from tillroll.llm.token_counts import load_tokenizer
-from tillroll.llm.units import Remembered, cut_units
+from tillroll.llm.units import Remembered, blocks, cut_units
 
 
 def byte_letters() -> list[str]:
@@ -73,10 +73,13 @@ class WordBpe:
         Where a text spells out a special token, the tokenizer itself encodes
         that stretch.
         """
+        return pa.concat_arrays([self.encode_block(b) for b in blocks(texts)] or [pa.array([], pa.list_(pa.int32()))])
+
+    def encode_block(self, texts: pa.StringArray) -> pa.ListArray:
         units = cut_units(texts, b".,;:!?")
-        if not len(units.distinct):
+        if not len(units.keys):
             return pa.array([[]] * len(texts), pa.list_(pa.int32()))
-        return joined(pc.take(self.known.of(units.distinct), pa.array(units.codes)), units.bounds)
+        return joined(pc.take(self.known.of(units), pa.array(units.codes)), units.bounds)
 
     def encode_units(self, units: pa.Array) -> pa.ListArray:
         bare = pc.ascii_lower(pc.ascii_trim_whitespace(units))
