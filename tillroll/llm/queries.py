@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_bpe, genetic_packing, packed_ids, token_counts
+from tillroll.llm import byte_bpe, genetic_packing, line_rules, packed_ids, token_counts
 
 
 def read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -42,3 +42,8 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_id_matrices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token ids of every document in packed binary rows of 2048."""
     return packed_ids.packed_ids(read(spark, source_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def document_line_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Word statistics of every document and whether repetition or boilerplate rules it out."""
+    return line_rules.apply_line_rules(read(spark, source_dir, "documents"), host="source")
