@@ -8,10 +8,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_bpe, genetic_packing, line_rules, packed_ids, token_counts
+from tillroll.llm import (
+    byte_bpe,
+    chosen_path,
+    genetic_packing,
+    language_gru,
+    learned_partitions,
+    licences,
+    line_rules,
+    packed_ids,
+    quality_fm,
+    token_counts,
+)
 
 
 def read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -47,3 +58,38 @@ def document_id_matrices(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_line_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Word statistics of every document and whether repetition or boilerplate rules it out."""
     return line_rules.apply_line_rules(read(spark, source_dir, "documents"), host="source")
+
+
+def fold(parts: int) -> Column:
+    """A stable fold of each document, told by its id alone."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labels outside the held-out fifth."""
+    labels = read(spark, source_dir, "labels").filter(fold(5) != 0)
+    scored = quality_fm.score_quality(read(spark, source_dir, "documents"), labels)
+    return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document, learned from those outside the held-out quarter."""
+    docs = read(spark, source_dir, "documents")
+    found = language_gru.identify_language(docs.select("doc_id", "text"), language_gru.train(docs.filter(fold(4) != 2)))
+    return found.select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 10 nearest other vectors to every hundredth one."""
+    return learned_partitions.nearest_neighbours(read(spark, source_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its licence family."""
+    docs = read(spark, source_dir, "documents")
+    return licences.scan_licences(docs, licences.train(docs))
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Class of near copies and number of similar documents for every document."""
+    return chosen_path.similarity_classes(read(spark, source_dir, "documents"))
