@@ -24,8 +24,8 @@ from tillroll.session import ensure_checkpoint_dir
 
 WORDS = 5
 FUNCTIONS = 64
-REPETITIONS = 16
-MOST_SPLITS = 2
+REPETITIONS = 8
+MOST_SPLITS = 8
 BLOCK = 512  # texts compared with each other at a time
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -130,7 +130,10 @@ def with_runs(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def split_buckets(members: DataFrame, similarity: float) -> DataFrame:
-    """Deal the members (``path, text_key, runs``) of large buckets by functions sampled for each bucket."""
+    """Deal the members (``path, text_key, runs``) of large buckets by functions sampled for each bucket.
+
+    Returns ``parent, path, text_key`` for each bucket inside a parent.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,11 +143,11 @@ def split_buckets(members: DataFrame, similarity: float) -> DataFrame:
                 for f in sampled_functions(path, similarity).tolist():
                     least = least_hashes(values, np.zeros(1, np.int64), f)
                     inner = mixed(least * _ODD + np.uint64(path % 2**64) + np.uint64(f + 1))
-                    found.append((int(inner.view(np.int64)[0]), key))
-            paths, keys = zip(*found, strict=True) if found else ([], [])
-            yield pa.RecordBatch.from_arrays([pa.array(paths, pa.int64()), pa.array(keys, pa.int64())], ["path", "text_key"])
+                    found.append((path, int(inner.view(np.int64)[0]), key))
+            columns = list(zip(*found, strict=True)) or [[]] * 3
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["parent", "path", "text_key"])
 
-    return members.select("path", "text_key", "runs").mapInArrow(deal, "path bigint, text_key bigint")
+    return members.select("path", "text_key", "runs").mapInArrow(deal, "parent bigint, path bigint, text_key bigint")
 
 
 def in_common(lists: list[np.ndarray]) -> np.ndarray:
@@ -246,15 +249,21 @@ def similarity_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     sets = with_runs(docs, wanted).checkpoint()
 
     leaves = meeting.filter(F.col("count") <= BLOCK).select("path", "text_key")
-    large = meeting.filter(F.col("count") > BLOCK).select("path", "text_key")
+    large = meeting.filter(F.col("count") > BLOCK)
     for _ in range(MOST_SPLITS):
         if large.isEmpty():
             break
-        inner = split_buckets(large.join(sets, "text_key"), similarity)
-        inner = inner.join(inner.groupBy("path").count().filter("count > 1"), "path").checkpoint()
+        inner = split_buckets(large.join(sets, "text_key"), similarity).checkpoint()
+        sizes = inner.groupBy("parent", "path").count()
+        # Where most texts stay together they are alike: the bucket is compared as it is.
+        parents = large.groupBy(F.col("path").alias("parent")).agg(F.count("*").alias("whole"))
+        alike = parents.join(sizes.groupBy("parent").agg(F.max("count").alias("most")), "parent", "left")
+        alike = alike.filter("most is null or 2 * most > whole").select("parent")
+        leaves = leaves.unionByName(large.join(alike, large.path == alike.parent, "leftsemi").select("path", "text_key"))
+        inner = inner.join(alike, "parent", "leftanti").join(sizes.filter("count > 1").drop("parent"), "path").checkpoint()
         leaves = leaves.unionByName(inner.filter(F.col("count") <= BLOCK).select("path", "text_key"))
-        large = inner.filter(F.col("count") > BLOCK).select("path", "text_key")
-    found = similar_texts(leaves.unionByName(large), sets, similarity).checkpoint()
+        large = inner.filter(F.col("count") > BLOCK).select("path", "text_key", "count")
+    found = similar_texts(leaves.unionByName(large.select("path", "text_key")), sets, similarity).checkpoint()
 
     roots = connected_components(found.select(F.col("text_key").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("text_key").agg(F.sum("links").alias("links"))
