@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.drawing import draw
 from tillroll.llm.units import Remembered, blocks, cut_units
 
 HIDDEN = 16
@@ -152,8 +153,8 @@ def train(docs: DataFrame, most_documents: int = 1500, most_words: int = 100_000
 
     At most ``most_words`` of their words are used.  Returns None if there is no such document.
     """
-    known = docs.filter("text is not null and lang is not null").select("text", "lang")
-    drawn = known.orderBy(F.xxhash64("text"), "lang").limit(most_documents)
+    known = docs.filter("text is not null and lang is not null").select("doc_id", "text", "lang")
+    drawn = draw(known, most_documents, "doc_id", "lang")
     words = drawn.select("lang", F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("word"))
     words = words.filter(F.col("word").rlike(r"\p{L}")).orderBy(F.xxhash64("word", "lang")).limit(most_words).toArrow()
     if not len(words):

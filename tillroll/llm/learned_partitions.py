@@ -12,9 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.drawing import draw
+
 PART_SIZE = 2000
 MOST_PARTS = 256
 CELL_ROWS = 20_000
@@ -42,8 +45,8 @@ class Router:
 def neighbour_graph(vectors: np.ndarray, k: int) -> np.ndarray:
     """The ``k`` nearest other rows of each row."""
     squares, found = np.square(vectors).sum(1), []
-    for at in range(0, len(vectors), 1024):
-        part = vectors[at : at + 1024]
+    for at in range(0, len(vectors), 128):
+        part = vectors[at : at + 128]
         apart = squares - 2 * part @ vectors.T
         apart[np.arange(len(part)), at + np.arange(len(part))] = np.inf
         found.append(np.argpartition(apart, k - 1, axis=1)[:, :k])
@@ -146,11 +149,11 @@ def nearest_neighbours(
     """
     rows = rows.filter(usable(F.col(vector)) & F.col("vec_id").isNotNull())
     rows = rows.select(F.col("vec_id").cast("bigint"), F.col(vector).alias("vector"), is_query.alias("is_query"))
-    drawn = rows.orderBy(F.xxhash64("vec_id")).select("vector").limit(sample).toPandas()["vector"]
-    dims = int(drawn.map(len).mode()[0]) if len(drawn) else 0
+    drawn = draw(rows.select("vec_id", "vector"), sample, "vec_id").toArrow()["vector"].combine_chunks()
+    dims = pc.mode(pc.list_value_length(drawn))[0]["mode"].as_py() if len(drawn) else 0
     rows = rows.filter(F.size("vector") == dims)
-    learned = np.array([v for v in drawn if len(v) == dims], float).reshape(-1, max(dims, 1))
-    router = fit(learned, min(MOST_PARTS, round(rows.count() / PART_SIZE))) if dims else None
+    learned = drawn.filter(pc.equal(pc.list_value_length(drawn), dims))
+    router = fit(matrix(learned), min(MOST_PARTS, round(rows.count() / PART_SIZE))) if dims else None
 
     @F.arrow_udf("array<int>")
     def parts_of(vectors: pa.Array) -> pa.Array:

@@ -19,6 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.drawing import draw
 from tillroll.llm.licence_notices import NOTICES
 from tillroll.llm.units import blocks, cut_units
 
@@ -133,7 +134,7 @@ def template_share(paragraph: str, family: str) -> float:
 
 def train(docs: DataFrame, most_paragraphs: int = 4000) -> LicenceModel:
     """Fit a model, with up to ``most_paragraphs`` paragraphs of ``docs`` that speak of no licence as prose."""
-    drawn = docs.filter("text is not null").orderBy(F.xxhash64("text")).select("text").limit(most_paragraphs // 4)
+    drawn = draw(docs.filter("text is not null").select("doc_id", "text"), most_paragraphs // 4, "doc_id")
     lines = drawn.select(F.explode(F.split("text", "\n")).alias("line")).filter(
         ~F.lower("line").rlike("licen[cs]|copyright|rights reserved|public domain|redistribut|creative commons")
     )

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.drawing import draw
 from tillroll.llm.units import blocks, cut_units
 
 WORD_BUCKETS = 1 << 16
@@ -137,7 +138,7 @@ def train(docs: DataFrame, labels: DataFrame, metadata: str = "n_chars", most_la
     null are left out.  Without any labelled document every score is 0.5.
     """
     drawn = labels.filter("doc_id is not null and quality is not null").select("doc_id", "quality")
-    drawn = drawn.orderBy(F.xxhash64("doc_id"), "quality").limit(most_labels)  # bounded, so it may be broadcast
+    drawn = draw(drawn, most_labels, "doc_id", "quality")  # bounded, so it may be broadcast
     rows = docs.select("doc_id", "text", F.col(metadata).cast("double").alias("metadata"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
