@@ -106,6 +106,18 @@ def first_buckets(docs: DataFrame, similarity: float) -> DataFrame:
     )
 
 
+def agreeing_twice(meeting: DataFrame) -> DataFrame:
+    """The ``text_key`` of texts that meet another one in two first buckets or more.
+
+    Texts that only share a passage mostly meet once, and similar ones nearly
+    always in most buckets, so few texts need an exact comparison.
+    """
+    met = meeting.groupBy("text_key").agg(F.sort_array(F.collect_set("path")).alias("met")).filter(F.size("met") > 1)
+    pairs = F.expr("flatten(transform(met, (x, i) -> transform(slice(met, i + 2, size(met)), y -> xxhash64(x, y))))")
+    both = met.select("text_key", F.explode(pairs).alias("both"))
+    return both.join(both.groupBy("both").count().filter("count > 1"), "both").select("text_key").distinct()
+
+
 def with_runs(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``text_key``, ``copies`` and the binary ``runs`` of the texts that ``wanted`` names by key and a document."""
 
@@ -244,7 +256,9 @@ def similarity_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     texts = texts.checkpoint()
     level = texts.select(F.explode("paths").alias("path"), "text_key")
     meeting = level.join(level.groupBy("path").count().filter("count > 1"), "path").checkpoint()
-    wanted = texts.join(meeting.select("text_key").distinct(), "text_key", "leftsemi")
+    promising = agreeing_twice(meeting).checkpoint()
+    meeting = meeting.join(promising, "text_key", "leftsemi")
+    wanted = texts.join(promising, "text_key", "leftsemi")
     wanted = wanted.select("text_key", "copies", F.xxhash64("doc_id").alias("document"))
     sets = with_runs(docs, wanted).checkpoint()
 
