@@ -1,6 +1,7 @@
 """Versioned tables, published views and the shape of the physical plans."""
 
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 from tests.conftest import data_dir
 from tests.helpers import rows_of
@@ -15,11 +16,28 @@ def test_versions_are_new_and_prior_ones_stay_readable(spark):
     table = tempfile.mkdtemp(prefix="table-") + "/t"
     first = versioned.write_version(spark.range(3), table)
     second = versioned.write_version(spark.range(5), table)
-    assert versioned.versions(spark, table) == [1, 2]
-    assert versioned.latest_path(spark, table) == second
+    assert [versioned.version_number(p) for p in versioned.version_paths(spark, table)] == [1, 2]
+    assert versioned.version_paths(spark, table)[-1] == second
     assert spark.read.parquet(first).count() == 3 and versioned.read_latest(spark, table).count() == 5
 
 
+def test_parallel_writers_each_get_a_complete_version(spark):
+    table = tempfile.mkdtemp(prefix="table-") + "/t"
+    with ThreadPoolExecutor(4) as pool:
+        paths = list(pool.map(lambda n: versioned.write_version(spark.range(1000 + n), table), range(4)))
+    assert [spark.read.parquet(p).count() for p in paths] == [1000, 1001, 1002, 1003]
+    assert sorted(paths) == versioned.version_paths(spark, table)
+
+
+def test_other_sessions_see_the_dashboards_after_each_merge(spark):
+    other, source = spark.newSession(), data_dir("sf0.001")
+    load.load_sales(spark, source)
+    before = other.sql("SELECT sum(orders) FROM vw_executive_summary").first()[0]
+    merged = load.merge_feed_upsert(spark, source).count()
+    assert other.sql("SELECT sum(orders) FROM vw_executive_summary").first()[0] == merged != before
+    assert other.sql("SELECT sum(total_orders) FROM vw_customer_360").first()[0] == merged
+
+
 def test_rerun_of_the_load_gives_the_same_rows(spark):
     target = tempfile.mkdtemp(prefix="load-")
     raw = read_sales(spark, data_dir("sf0.001"))

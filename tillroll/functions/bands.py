@@ -46,9 +46,6 @@ BUYER_SEGMENTS: list[Band] = [
     ("7+ - Loyal buyer", 7, None),
 ]
 
-# More rules than this for one kind is treated as a broken rules table.
-MAX_RULES_PER_KIND = 1000
-
 
 def _in_band(value: Column, lower: float | None, upper: float | None) -> Column:
     cond = F.lit(True)
@@ -96,20 +93,18 @@ def buyer_segment(purchases: Column | str) -> Column:
     return band(purchases, BUYER_SEGMENTS)
 
 
-def bands_from_rules(rules: DataFrame, kind: str) -> list[Band]:
-    """Read one kind of band from a rules table (kind, label, lower_bound, upper_bound, rule_order).
+def listed_rules(rules: DataFrame) -> Column:
+    """All band rules (kind, label, lower_bound, upper_bound, rule_order) as one sorted array, read once per job."""
+    rule = F.struct("rule_order", "label", "kind", "lower_bound", "upper_bound")
+    return rules.select(F.sort_array(F.collect_set(rule))).scalar()
 
-    Rules are configuration, a handful per kind; the size is checked before
-    they are brought to the driver and turned into one expression.
-    """
-    chosen = (
-        rules.filter(F.col("kind") == kind)
-        .select("label", "lower_bound", "upper_bound", "rule_order")
-        .distinct()
-        .orderBy("rule_order", "label")
-        .limit(MAX_RULES_PER_KIND + 1)
-        .collect()
-    )
-    if len(chosen) > MAX_RULES_PER_KIND:
-        raise ValueError(f"more than {MAX_RULES_PER_KIND} band rules of kind {kind!r}")
-    return [(r["label"], r["lower_bound"], r["upper_bound"]) for r in chosen]
+
+def band_by_rules(value: Column | str, rules: Column, kind: str) -> Column:
+    """Label of the first rule of ``kind`` that holds for the value; null if none does."""
+    v = F.col(value) if isinstance(value, str) else value
+
+    def holds(rule: Column) -> Column:
+        above = rule.lower_bound.isNull() | (v >= rule.lower_bound)
+        return (rule.kind == kind) & above & (rule.upper_bound.isNull() | (v < rule.upper_bound))
+
+    return F.get(F.filter(rules, holds), 0).label

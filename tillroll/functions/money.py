@@ -22,8 +22,8 @@ def _col(c: Column | str) -> Column:
 
 
 def exact(c: Column | str) -> Column:
-    """The value as an exact decimal; null for NaN or infinity."""
-    return _col(c).try_cast(EXACT)
+    """The value as an exact decimal; null for NaN or infinity, an error if it is too large."""
+    return F.when(F.abs(_col(c)) < F.lit(float("inf")), _col(c)).cast(EXACT)
 
 
 def rounded(c: Column | str, places: int = 2) -> Column:
@@ -46,8 +46,8 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
 
 
 def mean(c: Column | str) -> Column:
-    """Mean of the non-null values, from the exact sum."""
-    return ratio(exact_sum(c), F.count(_col(c)))
+    """Mean of the values that the exact sum holds."""
+    return ratio(exact_sum(c), F.count(exact(c)))
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:

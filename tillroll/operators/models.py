@@ -119,7 +119,7 @@ def _distance_to_own_center(centers: list[tuple[float, float, float]]) -> Column
     return own
 
 
-def rfm_kmeans(sales: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 100) -> DataFrame:
+def rfm_kmeans(sales: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Customers clustered on standardised RFM values, refined to an exact k-means fixed point.
 
     MLlib's k-means|| gives the starting centers; Lloyd rounds then run as
@@ -135,7 +135,7 @@ def rfm_kmeans(sales: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 10
     centers = [tuple(float(x) for x in c) for c in model.clusterCenters()]
     while len(centers) < k:
         centers.append(centers[-1])
-    for _ in range(max_rounds):
+    while True:
         assigned = z.withColumn("cluster", _nearest(centers))
         means = _means(assigned, k)
         if len(means) < k:

@@ -299,7 +299,8 @@ def apply_band_rules(sales: DataFrame, rules: DataFrame) -> DataFrame:
     An unmatched value gets null, so a gap in the rules shows up instead of
     falling into a default band.
     """
-    age = bands.band("age", bands.bands_from_rules(rules, "age_group"), last_is_default=False)
-    shift = bands.band(calendar.sale_hour(), bands.bands_from_rules(rules, "shift"), last_is_default=False)
-    tier = bands.band("price_per_unit", bands.bands_from_rules(rules, "price_tier"), last_is_default=False)
+    sales = sales.withColumn("_rules", bands.listed_rules(rules))
+    age = bands.band_by_rules("age", F.col("_rules"), "age_group")
+    shift = bands.band_by_rules(calendar.sale_hour(), F.col("_rules"), "shift")
+    tier = bands.band_by_rules("price_per_unit", F.col("_rules"), "price_tier")
     return sales.select("transactions_id", age.alias("age_group"), shift.alias("shift"), tier.alias("price_tier"))

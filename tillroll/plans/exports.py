@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import prepare, quality
-from tillroll.plans.load import LOADED_COLUMNS_SQL, read_snapshot, warehouse_for
+from tillroll.plans.load import LOADED_COLUMNS_SQL, read_snapshot
 from tillroll.schema import SALES_COLUMNS
+from tillroll.session import warehouse_for
 from tillroll.sources import exports, read_export_lines, versioned
 
 
@@ -22,7 +23,8 @@ def ingest_export_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def export_line_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export data lines failing validation, with one reason each."""
-    return exports.rejected_lines(exports.parse_export_lines(read_export_lines(spark, source_dir)))
+    rejects = exports.rejected_lines(exports.parse_export_lines(read_export_lines(spark, source_dir)))
+    return spark.read.parquet(versioned.write_version(rejects, f"{warehouse_for(spark, source_dir)}/line_quarantine"))
 
 
 def export_resend_audit(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,13 +8,14 @@ Layout under a warehouse folder::
     changes/v=N           change list written next to each merged version
     executive_summary/v=N stored monthly summary, refreshed month by month
 
-The views ``vw_executive_summary`` and ``vw_customer_360`` are defined over
-the latest snapshot, so a reader always sees the current state.
+    customer_360/v=N      stored customer dashboard
+
+Each load or merge points the catalog views ``vw_executive_summary`` and
+``vw_customer_360`` to the tables of its new snapshot.
 """
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from tillroll.operators import customers, feed, prepare, quality, reports
 from tillroll.plans import reports as plan_reports
 from tillroll.plans.sqltext import CLEAN_SALES, INCOMPLETE, with_clean
 from tillroll.schema import ENRICHED_SCHEMA, SALES_COLUMNS
-from tillroll.session import warehouse
+from tillroll.session import warehouse_for
 from tillroll.sources import read_feed, read_sales
 from tillroll.sources import versioned
 
@@ -37,12 +38,6 @@ AUDITS = {
 }
 
 
-def warehouse_for(spark: SparkSession, source_dir: str) -> str:
-    """A warehouse folder of its own for each source folder, under the shared folder."""
-    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{warehouse(spark)}/{tag}"
-
-
 @dataclass
 class LoadResult:
     snapshot: str
@@ -71,10 +66,10 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 
 def publish_views(spark: SparkSession, snapshot: str) -> None:
-    """(Re)define the dashboard views over ``snapshot``; they aggregate on every read."""
-    sales = read_snapshot(spark, snapshot).select(*SALES_COLUMNS)
-    reports.executive_summary(sales).createOrReplaceTempView("vw_executive_summary")
-    customers.customer_360(sales).createOrReplaceTempView("vw_customer_360")
+    """Store both dashboard tables of ``snapshot`` beside it and publish them as catalog views."""
+    sales, beside = read_snapshot(spark, snapshot).select(*SALES_COLUMNS), snapshot.rpartition("/sales/")[0]
+    versioned.publish(reports.executive_summary(sales), f"{beside}/executive_summary", "vw_executive_summary")
+    versioned.publish(customers.customer_360(sales), f"{beside}/customer_360", "vw_customer_360")
 
 
 def load_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -98,7 +93,8 @@ LOAD_SALES_SQL = with_clean(f"\nSELECT {LOADED_COLUMNS_SQL} FROM s")
 
 def load_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct raw rows the load drops, with the reason for each."""
-    return quality.load_rejects(read_sales(spark, source_dir))
+    rejects = quality.load_rejects(read_sales(spark, source_dir))
+    return spark.read.parquet(versioned.write_version(rejects, f"{warehouse_for(spark, source_dir)}/quarantine"))
 
 
 LOAD_REJECTS_SQL = f"""
@@ -110,10 +106,10 @@ WHERE n.k > 1 OR ({INCOMPLETE})
 """
 
 
-def run_merge(spark: SparkSession, changes: DataFrame, target: str) -> tuple[str, str]:
-    """Apply a change feed to the latest snapshot of ``target``; store the new version and its change list."""
-    current = versioned.read_latest(spark, f"{target}/sales", ENRICHED_SCHEMA).select(*SALES_COLUMNS)
-    state = feed.merge_state(current, changes)
+def run_merge(spark: SparkSession, changes: DataFrame, target: str, start: str | None = None) -> tuple[str, str]:
+    """Apply a change feed to the snapshot ``start`` (else the latest); store the new version and its change list."""
+    current = read_snapshot(spark, start) if start else versioned.read_latest(spark, f"{target}/sales", ENRICHED_SCHEMA)
+    state = feed.merge_state(current.select(*SALES_COLUMNS), changes)
     snapshot = versioned.write_version(feed.merged_sales(state), f"{target}/sales")
     diff = versioned.write_version(feed.snapshot_diff(state), f"{target}/changes")
     return snapshot, diff
@@ -121,8 +117,8 @@ def run_merge(spark: SparkSession, changes: DataFrame, target: str) -> tuple[str
 
 def _loaded_then_merged(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
     target = warehouse_for(spark, source_dir) + "/" + name
-    run_load(read_sales(spark, source_dir), target)
-    return run_merge(spark, read_feed(spark, source_dir), target)
+    loaded = run_load(read_sales(spark, source_dir), target)
+    return run_merge(spark, read_feed(spark, source_dir), target, loaded.snapshot)
 
 
 def merge_feed_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -208,8 +204,8 @@ def _over_merged(body: str) -> str:
 CUSTOMER_360_AFTER_FEED_SQL = _over_merged(plan_reports.CUSTOMER_360_BODY)
 
 
-def refresh_summary(spark: SparkSession, target: str, snapshot: str, diff: str) -> str:
-    """Recompute the stored executive summary only for months the change list touches."""
+def refresh_summary(spark: SparkSession, target: str, snapshot: str, diff: str) -> DataFrame:
+    """Recompute and publish the executive summary only for months the change list touches."""
     summary_table = f"{target}/executive_summary"
     stored = versioned.read_latest(spark, summary_table)
     changes = spark.read.parquet(diff)
@@ -226,7 +222,7 @@ def refresh_summary(spark: SparkSession, target: str, snapshot: str, diff: str)
         sales.join(touched, calendar.month_text("sale_date") == touched["month"], "left_semi")
     )
     kept = stored.join(touched, "month", "left_anti")
-    return versioned.write_version(kept.unionByName(recomputed), summary_table)
+    return versioned.publish(kept.unionByName(recomputed), summary_table, "vw_executive_summary")
 
 
 def refresh_executive_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -235,10 +231,8 @@ def refresh_executive_summary(spark: SparkSession, source_dir: str) -> DataFrame
     loaded = run_load(read_sales(spark, source_dir), target)
     base = read_snapshot(spark, loaded.snapshot).select(*SALES_COLUMNS)
     versioned.write_version(reports.executive_summary(base), f"{target}/executive_summary")
-    snapshot, diff = run_merge(spark, read_feed(spark, source_dir), target)
-    summary = refresh_summary(spark, target, snapshot, diff)
-    publish_views(spark, snapshot)
-    return spark.read.parquet(summary)
+    snapshot, diff = run_merge(spark, read_feed(spark, source_dir), target, loaded.snapshot)
+    return refresh_summary(spark, target, snapshot, diff)
 
 
 def feed_lateness_audit(spark: SparkSession, source_dir: str) -> DataFrame:

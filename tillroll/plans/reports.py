@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import customers, prepare, reports, rfm, trends
 from tillroll.plans.sqltext import AGE_GROUP, DAY_NUM, MONTH, PRICE_TIER, SHIFT, margin, mean, r, with_clean, xs
-from tillroll.sources import read_sales
+from tillroll.session import warehouse_for
+from tillroll.sources import read_sales, versioned
 
 # Parameters the published reports use with this data: a day and a month that
 # occur in the two-year history, and all three main categories.
@@ -627,7 +628,8 @@ def approx_top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def executive_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month and category: orders, units, revenue, profit, mean margin and distinct customers."""
-    return reports.executive_summary(loaded_sales(spark, source_dir))
+    summary = reports.executive_summary(loaded_sales(spark, source_dir))
+    return versioned.publish(summary, warehouse_for(spark, source_dir) + "/executive_summary", "vw_executive_summary")
 
 
 EXECUTIVE_SUMMARY_BODY = f"""
@@ -641,7 +643,8 @@ EXECUTIVE_SUMMARY_SQL = with_clean(EXECUTIVE_SUMMARY_BODY)
 
 def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer, gender and age group: orders, value, dates, categories and days since last purchase."""
-    return customers.customer_360(loaded_sales(spark, source_dir))
+    table = customers.customer_360(loaded_sales(spark, source_dir))
+    return versioned.publish(table, warehouse_for(spark, source_dir) + "/customer_360", "vw_customer_360")
 
 
 CUSTOMER_360_BODY = f"""

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tillroll.operators import customers, reports, rfm, trends
-from tillroll.plans.load import publish_views, read_snapshot, run_load, warehouse_for
+from tillroll.plans.load import publish_views, read_snapshot, run_load
+from tillroll.session import warehouse_for
 from tillroll.plans.reports import REPORT_CATEGORIES, REPORT_DAY, REPORT_MONTH
 from tillroll.schema import SALES_COLUMNS
 from tillroll.sources import read_sales, versioned

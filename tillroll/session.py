@@ -7,6 +7,7 @@ test) is a private folder created and registered on the session.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -37,6 +38,8 @@ def shared_folder(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     own = tempfile.mkdtemp(prefix="tillroll-")
     spark.conf.set("spark.checkpoint.dir", own)
     spark.sparkContext.setCheckpointDir(own)
@@ -54,3 +57,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def warehouse(spark: SparkSession) -> str:
     """Default root for tables the jobs store (snapshots, quarantines, reports)."""
     return shared_folder(spark) + "/tillroll-warehouse"
+
+
+def warehouse_for(spark: SparkSession, source_dir: str) -> str:
+    """A warehouse folder of its own for each source folder, under the shared folder."""
+    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{warehouse(spark)}/{tag}"

@@ -1,14 +1,16 @@
 """Versioned Parquet tables: every write is a new, complete version.
 
-A table is a folder of ``v=NNNNNN`` sub-folders.  A version is visible once
-Spark's commit has written its ``_SUCCESS`` marker, so readers never see a
-half-written table, and older versions stay readable.  Two writers racing
-for the same number cannot both win: the write fails if the folder exists
-and the next number is tried.
+A table is a folder of ``v=NNNNNN-<writer>`` sub-folders.  Each writer has a
+folder of its own, so writers at the same time never mix their files; if they
+take the same number, the one whose name sorts last is the current version.  A
+version is visible once Spark's commit has written its ``_SUCCESS`` marker, so
+readers never see a half-written table, and older versions stay readable.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 _PREFIX = "v="
@@ -20,56 +22,43 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def versions(spark: SparkSession, table: str) -> list[int]:
-    """Committed version numbers of ``table``, oldest first."""
+def version_paths(spark: SparkSession, table: str) -> list[str]:
+    """Paths of the complete versions of ``table``, oldest first."""
     fs, hpath, jvm = _fs(spark, table)
     if not fs.exists(hpath):
         return []
-    found = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[len(_PREFIX):]))
-    return sorted(found)
-
-
-def version_path(table: str, version: int) -> str:
-    return f"{table.rstrip('/')}/{_PREFIX}{version:06d}"
+    names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+    paths = [f"{table.rstrip('/')}/{name}" for name in sorted(names) if name.startswith(_PREFIX)]
+    return [p for p in paths if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
 
 
-def latest_path(spark: SparkSession, table: str) -> str | None:
-    found = versions(spark, table)
-    return version_path(table, found[-1]) if found else None
+def version_number(path: str) -> int:
+    return int(path.rpartition(_PREFIX)[2].partition("-")[0])
 
 
 def read_latest(spark: SparkSession, table: str, schema=None) -> DataFrame:
-    path = latest_path(spark, table)
-    if path is None:
+    found = version_paths(spark, table)
+    if not found:
         raise FileNotFoundError(f"no committed version of {table}")
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
+    return reader.parquet(found[-1])
 
 
-def write_version(df: DataFrame, table: str, attempts: int = 20) -> str:
+def write_version(df: DataFrame, table: str) -> str:
     """Write ``df`` as the next version of ``table`` and return its path."""
-    spark = df.sparkSession
-    fs, _, jvm = _fs(spark, table)
-    last_error = None
-    for _ in range(attempts):
-        found = versions(spark, table)
-        candidate = version_path(table, (found[-1] + 1) if found else 1)
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(candidate)):
-            # An uncommitted or concurrent attempt holds this number; take the next free one.
-            n = (found[-1] + 1) if found else 1
-            while fs.exists(jvm.org.apache.hadoop.fs.Path(version_path(table, n))):
-                n += 1
-            candidate = version_path(table, n)
-        try:
-            df.write.mode("errorifexists").parquet(candidate)
-            return candidate
-        except Exception as exc:  # a concurrent writer took the number
-            if "already exists" not in str(exc).lower() and "path_already_exists" not in str(exc).lower():
-                raise
-            last_error = exc
-    raise RuntimeError(f"could not allocate a version of {table}") from last_error
+    found = version_paths(df.sparkSession, table)
+    number = version_number(found[-1]) + 1 if found else 1
+    path = f"{table.rstrip('/')}/{_PREFIX}{number:06d}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return path
+
+
+def publish(df: DataFrame, table: str, view: str) -> DataFrame:
+    """Store ``df`` as a new version of ``table``, point the catalog's ``view`` to it and return its rows.
+
+    The view belongs to the catalog, so other sessions read it too.  It changes
+    only when the new version is complete.
+    """
+    spark, path = df.sparkSession, write_version(df, table)
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
+    return spark.read.parquet(path)

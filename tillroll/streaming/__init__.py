@@ -1,12 +1,9 @@
 """Structured Streaming jobs over the change feed, raw sales and export lines.
 
-Stateful jobs keep their state in the JVM state store of a streaming
-aggregation (latest record per transaction; least and greatest version of
-a raw row) and write each micro-batch's changed keys to a keyed sink whose
-folders merge with the same max/min, so replaying a batch after a failure
-changes nothing.  Dashboards (daily revenue, customer 360, monthly summary)
-are read from those sinks.  Stateless jobs (de-duplication, quarantine,
-export ingestion) use Spark's exactly-once file sink.  The watermarked
-daily revenue job bounds its state with event-time timeouts and writes a
-signed changelog instead.
+Jobs that follow the latest state of a transaction reduce each micro-batch to
+one row per key and write it to a keyed sink.  Its folders merge with the same
+max or min, so no state is kept between batches and replaying a batch after a
+failure changes nothing.  Dashboards (daily revenue, customer 360, monthly
+summary) are read from those sinks.  The other jobs (de-duplication,
+quarantine, export ingestion) use Spark's exactly-once file sink.
 """
