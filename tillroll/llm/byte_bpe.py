@@ -147,7 +147,7 @@ def round_trip_digests(docs: DataFrame, ranks_path: str, split_pattern: str = SP
             views = (memoryview(v.as_buffer()) for v in values)
             return pa.array([hashlib.sha256(v[: len(v) - cut]).hexdigest() for v in views], pa.string())
 
-        for texts in batches:
+        for texts in (block for batch in batches for block in blocks(batch)):
             ids = encoder.encode(texts)
             counts = pc.list_value_length(ids).cast(pa.int64())
             found = [counts, sha256(spell(numbers, ids), cut=1), sha256(spell(tokens, ids))]

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from tillroll.llm.units import blocks
 from tillroll.llm.word_bpe import load_word_bpe
 from tillroll.session import ensure_checkpoint_dir
 
@@ -45,7 +46,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     @F.arrow_udf("array<struct<start: bigint, length: bigint, ids_crc32: bigint>>")
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe, end = load_word_bpe(tokenizer_path), np.array([end_id], "<u4").tobytes()
-        for texts in batches:
+        for texts in (block for batch in batches for block in blocks(batch)):
             ids = bpe.encode(texts)
             data = ids.values.to_numpy().astype("<u4").tobytes()
             edges = ids.offsets.to_numpy().astype(np.int64)

@@ -174,7 +174,7 @@ def identify_language(docs: DataFrame, net: LanguageNetwork | None) -> DataFrame
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names, known = pa.array(net.languages), Remembered(lambda words: net.word_sums(pc.utf8_trim_whitespace(words)))
         for texts in batches:
-            for block in blocks(pc.utf8_lower(texts)):
+            for block in blocks(pc.utf8_lower(texts), 3_000_000):
                 units, sums = cut_units(block, b".,;:!?"), np.zeros((0, len(names) + 1))
                 if len(units.keys):
                     sums = known.of(units).flatten().to_numpy().reshape(-1, len(names) + 1).astype(np.float64)

@@ -13,9 +13,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tillroll.llm.units import blocks
 from tillroll.llm.word_bpe import load_word_bpe
 
-BLOCK_TOKENS = 16_000_000
+BLOCK_TOKENS = 6_000_000
 
 PACKED_COLUMNS = (
     "n_tokens int, input_ids binary, position_ids binary, cu_seqlens array<int>, doc_ids array<bigint>, "
@@ -131,16 +132,22 @@ def packed_ids(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_i
     Repeated rows are packed as often as they occur.  No documents give no rows.
     """
 
+    def parts(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list]]:
+        at = 0
+        for texts in blocks(batch["text"]):
+            yield texts, batch["doc_id"].slice(at, len(texts)).to_pylist()
+            at += len(texts)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load_word_bpe(tokenizer_path)
         width = "<u2" if max(bpe.tokenizer.get_vocab_size(), capacity, end_id + 1, pad_id + 1) <= 1 << 16 else "<u4"
         ids, doc_ids, held = [], [], 0
-        for batch in batches:
-            found = bpe.encode(batch["text"])
+        for texts, names in ((t, n) for batch in batches for t, n in parts(batch)):
+            found = bpe.encode(texts)
             edges, values = found.offsets.to_numpy(), found.values.to_numpy().astype(width)
             with_ends = np.insert(values, edges[1:], end_id)
             edges = edges + np.arange(len(edges))
-            for doc_id, a, b in zip(batch["doc_id"].to_pylist(), edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+            for doc_id, a, b in zip(names, edges[:-1].tolist(), edges[1:].tolist(), strict=True):
                 ids.append(with_ends[a:b])
                 doc_ids.append(doc_id)
                 held += b - a

@@ -24,6 +24,7 @@ WORD_BUCKETS = 1 << 16
 RANGES = 10
 STATISTICS = 11  # as text_statistics gives them, with one of metadata
 SHAPE_VALUE = 0.3
+TEXT_BLOCK = 3_000_000  # bytes of text whose features are held at a time
 
 
 @dataclass
@@ -144,7 +145,7 @@ def train(docs: DataFrame, labels: DataFrame, metadata: str = "n_chars", most_la
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for texts in blocks(batch["text"]):
+            for texts in blocks(batch["text"], TEXT_BLOCK):
                 part = batch.slice(at, len(texts))
                 at += len(texts)
                 words, statistics = text_features(texts, part["metadata"].to_numpy(zero_copy_only=False).astype(float))
@@ -181,7 +182,7 @@ def quality_score(text: Column, metadata: Column, model: FactorisationMachine) -
     def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, known in batches:
             at = 0
-            for block in blocks(texts):
+            for block in blocks(texts, TEXT_BLOCK):
                 values = known.slice(at, len(block)).to_numpy(zero_copy_only=False).astype(float)
                 at += len(block)
                 yield pa.array(model.score(model.with_shape(*text_features(block, values))), pa.float64())

@@ -64,7 +64,7 @@ class SpanKeys:
 _KEYS = SpanKeys()
 
 
-def blocks(texts: pa.Array, most: int = 16_000_000) -> Iterator[pa.StringArray]:
+def blocks(texts: pa.Array, most: int = 8_000_000) -> Iterator[pa.StringArray]:
     """Neighbouring texts of about ``most`` bytes together, to bound the memory that a batch needs.
 
     Nulls become empty texts.  A longer text is a block of its own.
@@ -116,7 +116,7 @@ def cut_units(texts: pa.StringArray, apart: bytes = b"") -> Units:
 class Remembered:
     """Results by unit, kept over the batches and tasks of a worker and dropped when too many."""
 
-    def __init__(self, work_out: Callable[[pa.Array], pa.Array], most: int = 1_500_000):
+    def __init__(self, work_out: Callable[[pa.Array], pa.Array], most: int = 800_000):
         self.work_out, self.most = work_out, most
         self.keys = np.zeros(0, np.int64)
         self.results = None
