@@ -75,6 +75,7 @@ def blocks(texts: pa.Array, most: int = 8_000_000) -> Iterator[pa.StringArray]:
     while at < len(texts):
         to = max(at + 1, int(np.searchsorted(ends, ends[at] + most, "right")) - 1)
         yield texts.slice(at, to - at)
+        pa.default_memory_pool().release_unused()
         at = to
 
 
@@ -116,7 +117,7 @@ def cut_units(texts: pa.StringArray, apart: bytes = b"") -> Units:
 class Remembered:
     """Results by unit, kept over the batches and tasks of a worker and dropped when too many."""
 
-    def __init__(self, work_out: Callable[[pa.Array], pa.Array], most: int = 800_000):
+    def __init__(self, work_out: Callable[[pa.Array], pa.Array], most: int = 500_000):
         self.work_out, self.most = work_out, most
         self.keys = np.zeros(0, np.int64)
         self.results = None
