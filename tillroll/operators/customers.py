@@ -216,3 +216,81 @@ def approx_category_affinity(sales: DataFrame, more_than: int = 5, rsd: float =
         .agg(F.sum("_customers").cast(T.LongType()).alias("approx_customers"))
         .filter(F.col("approx_customers") > more_than)
     )
+
+
+def customer_history(sales: DataFrame) -> DataFrame:
+    """Versions of each customer's gender and age group with validity dates, for joins as of a sale.
+
+    A day counts with its last sale.  Rows are reduced to one per customer and
+    day first, so even the walk-in account has no more than the calendar.
+    """
+    last = F.max(F.struct("sale_time", "transactions_id", "gender", bands.age_group().alias("age_group")))
+    days = sales.groupBy("customer_id", "sale_date").agg(last.alias("last"))
+    days = days.select("customer_id", F.col("sale_date").alias("valid_from"), "last.gender", "last.age_group")
+    in_order = Window.partitionBy("customer_id").orderBy("valid_from")
+    same = F.lag("gender").over(in_order).eqNullSafe(F.col("gender")) & F.lag("age_group").over(in_order).eqNullSafe(
+        F.col("age_group")
+    )
+    following = F.lead("valid_from").over(in_order)
+    return days.withColumn("_same", same).filter(~F.col("_same")).select(
+        "customer_id",
+        "valid_from",
+        F.date_sub(following, 1).alias("valid_to"),
+        "gender",
+        "age_group",
+        following.isNull().alias("is_current"),
+    )
+
+
+def customer_value_by_category_tier(sales: DataFrame) -> DataFrame:
+    """Each customer's orders, units and lifetime value per category and price tier, with the tier's share."""
+    values = sales.groupBy("customer_id", "category", bands.price_tier().alias("price_tier")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("quantity").cast(T.LongType()).alias("units"),
+        money.exact_sum("total_sale").alias("_value"),
+    )
+    in_category = F.sum("_value").over(Window.partitionBy("customer_id", "category"))
+    return values.select(
+        "customer_id",
+        "category",
+        "price_tier",
+        "orders",
+        "units",
+        money.rounded("_value").alias("lifetime_value"),
+        money.rounded(money.percent(F.col("_value"), in_category)).alias("category_share_pct"),
+    )
+
+
+def cross_sell_targets(
+    sales: DataFrame, categories: tuple[str, ...] = ("Beauty", "Clothing", "Electronics"), min_customers: int = 6
+) -> DataFrame:
+    """For each customer the ``categories`` not yet bought, with the best likelihood among those who share one.
+
+    The likelihood of b given a is the share of the buyers of a who also bought
+    b, if at least ``min_customers`` did.  Customers are counted by the set of
+    categories they bought, and all further work is on these few sets.
+    """
+    name = F.initcap(F.trim("category"))
+    bought = F.sort_array(F.collect_set("category")).alias("bought")
+    customers = (
+        sales.select("customer_id", name.alias("category"))
+        .filter(F.col("category").isin(list(categories)))
+        .groupBy("customer_id")
+        .agg(bought)
+    )
+    sets = customers.groupBy("bought").agg(F.count(F.lit(1)).alias("n"))
+    owned = sets.select("bought", "n", F.explode("bought").alias("based_on"))
+    buyers = owned.groupBy("based_on").agg(F.sum("n").alias("buyers"))
+    both = owned.select("based_on", "n", F.explode("bought").alias("category")).groupBy("based_on", "category")
+    likely = (
+        both.agg(F.sum("n").alias("both"))
+        .filter((F.col("both") >= min_customers) & (F.col("based_on") != F.col("category")))
+        .join(buyers, "based_on")
+        .select("based_on", "category", money.ratio("both", "buyers").alias("likelihood"))
+    )
+    missing = owned.join(likely, "based_on").filter(~F.array_contains("bought", F.col("category")))
+    best = missing.groupBy("bought", "category").agg(F.min(F.struct((-F.col("likelihood")).alias("less"), "based_on")).alias("best"))
+    # At most one row per set of the given categories and category outside it.
+    return customers.join(F.broadcast(best), "bought").select(
+        "customer_id", "category", "best.based_on", (-F.col("best.less")).alias("likelihood")
+    )

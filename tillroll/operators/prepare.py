@@ -77,6 +77,17 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     return drop_incomplete(single_version_rows(raw.select(*SALES_COLUMNS)))
 
 
+def clean_sales_where(raw: DataFrame, wanted: Column) -> DataFrame:
+    """The loaded sales rows for which ``wanted`` holds, without cleaning the whole table.
+
+    The condition reaches the scan.  A row with the same id for which it does
+    not hold is another version, so of all other rows only the ids are read.
+    """
+    found = clean_sales(raw.filter(wanted))
+    others = raw.filter(~F.coalesce(wanted, F.lit(False))).select(F.col("transactions_id").alias("_id"))
+    return found.join(others, F.col("transactions_id").eqNullSafe(F.col("_id")), "left_anti")
+
+
 def with_profit(df: DataFrame) -> DataFrame:
     return df.withColumn("profit", money.row_profit())
 

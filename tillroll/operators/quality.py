@@ -113,21 +113,17 @@ def category_label_audit(raw: DataFrame) -> DataFrame:
 def key_integrity_check(raw: DataFrame, key: str = "transactions_id") -> DataFrame:
     """One row: rows, null keys, repeated keys, keys with conflicting versions, and ok.
 
-    Aggregates per key first (one shuffle, combined map-side), then sums the
-    per-key facts in a global aggregate.
+    Copies of a row combine first, then the versions of a key are counted, and
+    a global aggregate sums the facts; all of them hash aggregations.
     """
-    rec = F.struct(*[F.col(c) for c in VALUE_COLUMNS])
-    per_key = raw.groupBy(key).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.min(rec).alias("lo"),
-        F.max(rec).alias("hi"),
-    )
+    versions = raw.groupBy(key, *VALUE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    per_key = versions.groupBy(key).agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("versions"))
     has_key = F.col(key).isNotNull()
     summary = per_key.agg(
         F.coalesce(F.sum("rows"), F.lit(0)).cast(T.LongType()).alias("total_rows"),
         F.coalesce(F.sum(F.when(~has_key, F.col("rows"))), F.lit(0)).cast(T.LongType()).alias("null_keys"),
         F.count(F.when(has_key & (F.col("rows") > 1), F.lit(1))).alias("repeated_keys"),
-        F.count(F.when(has_key & ~F.col("lo").eqNullSafe(F.col("hi")), F.lit(1))).alias("conflicting_keys"),
+        F.count(F.when(has_key & (F.col("versions") > 1), F.lit(1))).alias("conflicting_keys"),
     )
     return summary.withColumn("ok", (F.col("null_keys") == 0) & (F.col("repeated_keys") == 0))
 

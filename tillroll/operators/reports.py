@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,10 +61,13 @@ def approx_sale_percentiles(
     return sales.agg(q.alias("_q")).select(*[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
+def on_day(day: str | dt.date) -> Column:
+    return F.col("sale_date") == F.lit(_date(day))
+
+
 def day_sales_share(sales: DataFrame, day: str | dt.date = "2022-11-05") -> DataFrame:
     """Each sale of one day with its percent of that day's revenue."""
-    d = _date(day)
-    rows = sales.filter(F.col("sale_date") == F.lit(d))
+    rows = sales.filter(on_day(day))
     # Grouped by the one filtered day: at most one row, so the broadcast is bounded.
     day_total = rows.groupBy("sale_date").agg(money.exact_sum("total_sale").alias("_day_total"))
     return (
@@ -92,6 +95,14 @@ _SALES_ORDER = [
 ]
 
 
+def large_orders(categories: Sequence[str], month: str, min_quantity: int) -> Column:
+    """Sales of some categories in a month with at least ``min_quantity`` units."""
+    start = dt.date.fromisoformat(month + "-01")
+    end = (start.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+    in_month = (F.col("sale_date") >= F.lit(start)) & (F.col("sale_date") < F.lit(end))
+    return F.col("category").isin(list(categories)) & in_month & (F.col("quantity") >= min_quantity)
+
+
 def monthly_unit_rank(
     sales: DataFrame,
     categories: Sequence[str] = ("Clothing",),
@@ -99,14 +110,7 @@ def monthly_unit_rank(
     min_quantity: int = 4,
 ) -> DataFrame:
     """Units and revenue per month and category over large-quantity sales, ranked by units in the month."""
-    start = dt.date.fromisoformat(month + "-01")
-    end = (start.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-    picked = sales.filter(
-        F.col("category").isin(list(categories))
-        & (F.col("sale_date") >= F.lit(start))
-        & (F.col("sale_date") < F.lit(end))
-        & (F.col("quantity") >= min_quantity)
-    )
+    picked = sales.filter(large_orders(categories, month, min_quantity))
     grouped = picked.groupBy(calendar.month_text().alias("month"), "category").agg(
         F.sum("quantity").cast(T.LongType()).alias("total_units"),
         money.as_double(money.exact_sum("total_sale")).alias("total_revenue"),
@@ -153,9 +157,13 @@ def demographic_spend(sales: DataFrame) -> DataFrame:
     )
 
 
+def above_total(amount: float) -> Column:
+    return F.col("total_sale") > F.lit(float(amount))
+
+
 def high_value_sales(sales: DataFrame, above: float = 1000, tiles_count: int = 4) -> DataFrame:
     """Sales strictly above ``above`` with profit, margin and their quartile among those sales."""
-    picked = sales.filter(F.col("total_sale") > F.lit(float(above))).select(
+    picked = sales.filter(above_total(above)).select(
         "transactions_id",
         "customer_id",
         "sale_date",

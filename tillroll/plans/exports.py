@@ -43,7 +43,7 @@ def load_sales_from_exports(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_snapshot(spark, snapshot)
 
 
-_PARSE = r"""
+PARSED_LINES = r"""
 x AS (
   SELECT file_name, line_no, line,
          CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS t
@@ -88,13 +88,13 @@ q AS (
   FROM p
 )"""
 
-INGEST_EXPORT_LINES_SQL = f"""WITH {_PARSE}
+INGEST_EXPORT_LINES_SQL = f"""WITH {PARSED_LINES}
 SELECT file_name, line_no, transactions_id, sale_date, sale_time, customer_id, gender, age, category, quantity,
        price_per_unit, cogs, total_sale
 FROM q WHERE reason IS NULL
 """
 
-EXPORT_LINE_REJECTS_SQL = f"WITH {_PARSE}\nSELECT file_name, line_no, line, reason FROM q WHERE reason IS NOT NULL"
+EXPORT_LINE_REJECTS_SQL = f"WITH {PARSED_LINES}\nSELECT file_name, line_no, line, reason FROM q WHERE reason IS NOT NULL"
 
 EXPORT_RESEND_AUDIT_SQL = r"""
 WITH c AS (
@@ -111,7 +111,7 @@ SELECT a.file_name, a.lines, a.data_lines,
 FROM c a
 """
 
-LOAD_SALES_FROM_EXPORTS_SQL = f"""WITH {_PARSE},
+LOAD_SALES_FROM_EXPORTS_SQL = f"""WITH {PARSED_LINES},
 versions AS (SELECT DISTINCT transactions_id, sale_date, sale_time, customer_id, gender, age, category, quantity,
              price_per_unit, cogs, total_sale FROM q WHERE reason IS NULL),
 single AS (SELECT transactions_id FROM versions GROUP BY transactions_id HAVING count(*) = 1),

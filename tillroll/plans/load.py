@@ -68,8 +68,11 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
 def publish_views(spark: SparkSession, snapshot: str) -> None:
     """Store both dashboard tables of ``snapshot`` beside it and publish them as catalog views."""
     sales, beside = read_snapshot(spark, snapshot).select(*SALES_COLUMNS), snapshot.rpartition("/sales/")[0]
-    versioned.publish(reports.executive_summary(sales), f"{beside}/executive_summary", "vw_executive_summary")
-    versioned.publish(customers.customer_360(sales), f"{beside}/customer_360", "vw_customer_360")
+    summary = versioned.write_version(reports.executive_summary(sales), f"{beside}/executive_summary")
+    profiles = versioned.write_version(customers.customer_360(sales), f"{beside}/customer_360")
+    # Both tables are complete before either view changes, so a failed run leaves what was published.
+    versioned.point_view(spark, "vw_executive_summary", summary)
+    versioned.point_view(spark, "vw_customer_360", profiles)
 
 
 def load_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -128,7 +131,7 @@ def merge_feed_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_snapshot(spark, snapshot)
 
 
-_LATEST_FEED = """
+LATEST_FEED = """
 fd AS (SELECT DISTINCT * FROM txn_feed),
 lf AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transactions_id ORDER BY ingested_at DESC, feed_id DESC) AS rn
                       FROM fd) WHERE rn = 1),
@@ -143,18 +146,16 @@ m AS (SELECT * FROM merged WHERE sale_date IS NOT NULL AND sale_time IS NOT NULL
       AND gender IS NOT NULL AND age IS NOT NULL AND category IS NOT NULL AND quantity IS NOT NULL
       AND price_per_unit IS NOT NULL AND cogs IS NOT NULL)"""
 
-MERGE_FEED_UPSERT_SQL = f"WITH {CLEAN_SALES},{_LATEST_FEED}\nSELECT {LOADED_COLUMNS_SQL} FROM m"
+MERGE_FEED_UPSERT_SQL = f"WITH {CLEAN_SALES},{LATEST_FEED}\nSELECT {LOADED_COLUMNS_SQL} FROM m"
 
 
 def feed_change_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many transactions and feed records each merge outcome touched."""
-    state = feed.merge_state(
-        prepare.clean_sales(read_sales(spark, source_dir)), read_feed(spark, source_dir), count_records=True
-    )
+    state = feed.merge_state(prepare.clean_sales(read_sales(spark, source_dir)), read_feed(spark, source_dir))
     return feed.change_outcomes(state)
 
 
-FEED_CHANGE_SUMMARY_SQL = f"""WITH {CLEAN_SALES},{_LATEST_FEED},
+FEED_CHANGE_SUMMARY_SQL = f"""WITH {CLEAN_SALES},{LATEST_FEED},
 rc AS (SELECT transactions_id, count(DISTINCT feed_id) AS recs FROM fd GROUP BY 1)
 SELECT CASE WHEN s.transactions_id IS NULL AND lf.op <> 'D' THEN 'inserted'
             WHEN s.transactions_id IS NOT NULL AND lf.op <> 'D' THEN 'replaced'
@@ -171,7 +172,7 @@ def snapshot_diff_after_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(diff)
 
 
-SNAPSHOT_DIFF_AFTER_FEED_SQL = f"""WITH {CLEAN_SALES},{_LATEST_FEED}
+SNAPSHOT_DIFF_AFTER_FEED_SQL = f"""WITH {CLEAN_SALES},{LATEST_FEED}
 SELECT coalesce(a.transactions_id, b.transactions_id) AS transactions_id,
        CASE WHEN a.transactions_id IS NULL THEN 'added' WHEN b.transactions_id IS NULL THEN 'removed' ELSE 'changed' END
          AS change,
@@ -193,7 +194,7 @@ def customer_360_after_feed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 _CLEAN_AS_S0 = CLEAN_SALES.replace("\ns AS (", "\ns0 AS (")
-_LATEST_FEED_S0 = _LATEST_FEED.replace("FROM s WHERE", "FROM s0 WHERE")
+_LATEST_FEED_S0 = LATEST_FEED.replace("FROM s WHERE", "FROM s0 WHERE")
 
 
 def _over_merged(body: str) -> str:

@@ -10,7 +10,7 @@ from tillroll.session import warehouse_for
 from tillroll.sources import read_sales, versioned
 
 # Parameters the published reports use with this data: a day and a month that
-# occur in the two-year history, and all three main categories.
+# occur in the two-year history, and one of the main categories.
 REPORT_DAY = "2022-11-05"
 REPORT_MONTH = "2022-11"
 REPORT_CATEGORIES = ("Clothing",)
@@ -79,7 +79,8 @@ def approx_sale_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def day_sales_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each sale of the report day with its percent of that day's revenue."""
-    return reports.day_sales_share(loaded_sales(spark, source_dir), REPORT_DAY)
+    sales = prepare.clean_sales_where(read_sales(spark, source_dir), reports.on_day(REPORT_DAY))
+    return reports.day_sales_share(sales, REPORT_DAY)
 
 
 DAY_SALES_SHARE_SQL = with_clean(f"""
@@ -91,7 +92,9 @@ SELECT {COLS11}, {r("total_sale / nullif(t, 0)::DOUBLE * 100.0")} AS pct_of_day_
 
 def monthly_unit_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units and revenue of large-quantity sales per month and category, ranked by units."""
-    return reports.monthly_unit_rank(loaded_sales(spark, source_dir), REPORT_CATEGORIES, REPORT_MONTH, 4)
+    wanted = reports.large_orders(REPORT_CATEGORIES, REPORT_MONTH, 4)
+    sales = prepare.clean_sales_where(read_sales(spark, source_dir), wanted)
+    return reports.monthly_unit_rank(sales, REPORT_CATEGORIES, REPORT_MONTH, 4)
 
 
 MONTHLY_UNIT_RANK_SQL = with_clean(f"""
@@ -138,7 +141,8 @@ FROM s GROUP BY 1, 2, 3
 
 def high_value_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales above 1000 with profit, margin and their quartile among those sales."""
-    return reports.high_value_sales(loaded_sales(spark, source_dir), 1000, 4)
+    sales = prepare.clean_sales_where(read_sales(spark, source_dir), reports.above_total(1000))
+    return reports.high_value_sales(sales, 1000, 4)
 
 
 def ntile_sql(pos: str, n: str, k: int) -> str:

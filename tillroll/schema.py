@@ -39,6 +39,9 @@ ENRICHED_COLUMNS = SALES_COLUMNS + DERIVED_COLUMNS
 MAX_GENDER_LENGTH = 10
 MAX_CATEGORY_LENGTH = 35
 
+# A time of day as HH:mm:ss, two digits each.
+SALE_TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+
 SALES_FIELDS = [
     T.StructField("transactions_id", T.LongType()),
     T.StructField("sale_date", T.DateType()),

@@ -1,7 +1,6 @@
 """Readers for the input tables, always with a declared schema."""
 
 from tillroll.sources.tables import (
-    conform_sales,
     read_band_rules,
     read_export_lines,
     read_feed,
@@ -10,7 +9,6 @@ from tillroll.sources.tables import (
 )
 
 __all__ = [
-    "conform_sales",
     "read_band_rules",
     "read_export_lines",
     "read_feed",

@@ -11,14 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.schema import MAX_CATEGORY_LENGTH, MAX_GENDER_LENGTH, SALES_COLUMNS
+from tillroll.schema import MAX_CATEGORY_LENGTH, MAX_GENDER_LENGTH, SALE_TIME_PATTERN, SALES_COLUMNS
 
 HEADER = ",".join(SALES_COLUMNS)
 
 _INTEGER = r"^-?[0-9]+\z"
 _AMOUNT = r"^-?[0-9]+(\.[0-9]+)?\z"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def strip_carriage_return(line: Column) -> Column:
@@ -39,7 +38,7 @@ def _date(text: Column) -> Column:
 
 
 def _time(text: Column) -> Column:
-    return F.when(text.rlike(_TIME), text)
+    return F.when(text.rlike(SALE_TIME_PATTERN), text)
 
 
 def _bounded(text: Column, limit: int) -> Column:

@@ -53,6 +53,11 @@ def write_version(df: DataFrame, table: str) -> str:
     return path
 
 
+def point_view(spark: SparkSession, view: str, path: str) -> None:
+    """Let the catalog's ``view`` show the table version at ``path``."""
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
+
+
 def publish(df: DataFrame, table: str, view: str) -> DataFrame:
     """Store ``df`` as a new version of ``table``, point the catalog's ``view`` to it and return its rows.
 
@@ -60,5 +65,5 @@ def publish(df: DataFrame, table: str, view: str) -> DataFrame:
     only when the new version is complete.
     """
     spark, path = df.sparkSession, write_version(df, table)
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
+    point_view(spark, view, path)
     return spark.read.parquet(path)
