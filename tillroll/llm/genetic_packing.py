@@ -65,7 +65,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
             yield pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pieces)
 
     cut_docs = docs.select("doc_id", cut("text").alias("pieces"))
-    return cut_docs.select("doc_id", F.posexplode("pieces").alias("piece", "part")).select("doc_id", "piece", "part.*")
+    # Every document has a piece.  The outer form says so; else Spark cuts each text twice, first to look for empty lists.
+    parts = F.posexplode_outer("pieces").alias("piece", "part")
+    return cut_docs.select("doc_id", parts).select("doc_id", "piece", "part.*")
 
 
 class Room:
