@@ -2,8 +2,11 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from tillroll.llm import chosen_path
-from tillroll.llm.chosen_path import similarity_classes
+from tillroll.llm.chosen_path import similarity_classes, word_runs
 
 SCHEMA = "doc_id bigint, text string, class_id string, root int"
 
@@ -53,3 +56,11 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     got = sorted(((r.doc_id or 0, r.class_id, r.n_links) for r in similarity_classes(spark.createDataFrame(rows, SCHEMA)).collect()), key=str)
     assert got == [(0, 1, 3), (0, None, 0), (1, 1, 3), (1, 1, 3), (1, 1, 3)]
     assert similarity_classes(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_words_of_all_scripts_are_told_apart():
+    # Made-up words of Georgian, Amharic and Vietnamese letters, and words before quotes and wide spaces.
+    words = ["".join(chr(0x10D0 + (7 * i + k * k) % 33) for k in range(5)) + str(i) + "ა" for i in range(40)]
+    texts = [" ".join(words), "ሀለ ሐመ ሠረ ሰሸ ቀበ ተቸ ኀነ", "thế kỷ mới về một nước Việt", "“one” “two” ‘three’ four… five” six”", "a\u3000b\xa0c\u2003d\x0be f\x85g"]
+    _, bounds = word_runs(pa.array(texts))
+    assert np.diff(bounds).tolist() == [len(runs(t)) for t in texts]

@@ -27,6 +27,7 @@ FUNCTIONS = 64
 REPETITIONS = 8
 MOST_SPLITS = 8
 BLOCK = 512  # texts compared with each other at a time
+WHITE_SPACE = r"[\s\v\x1C-\x1F\x{85}\p{Z}]+"
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -54,8 +55,9 @@ def word_runs(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
 
     Case and white space don't matter.  A text of fewer words is a single run.
     """
-    plain = pc.utf8_trim_whitespace(pc.replace_substring_regex(pc.utf8_lower(texts), r"\s+", " "))
-    units = cut_units(pc.if_else(pc.equal(plain, ""), "", pc.binary_join_element_wise("", plain, " ")))
+    plain = pc.utf8_trim_whitespace(pc.replace_substring_regex(pc.utf8_lower(texts), WHITE_SPACE, " "))
+    spaced = pc.if_else(pc.equal(plain, ""), "", pc.binary_join_element_wise("", plain, " "))
+    units = cut_units(spaced, single_spaced=True)
     words, end = units.keys.view(np.uint64)[units.codes], np.repeat(units.bounds[1:], np.diff(units.bounds))
     at, runs = np.arange(len(words)), np.zeros(len(words), np.uint64)
     padded = np.concatenate([words, np.zeros(WORDS, np.uint64)])

@@ -79,14 +79,15 @@ def blocks(texts: pa.Array, most: int = 8_000_000) -> Iterator[pa.StringArray]:
         at = to
 
 
-def cut_units(texts: pa.StringArray, apart: bytes = b"") -> Units:
+def cut_units(texts: pa.StringArray, apart: bytes = b"", single_spaced: bool = False) -> Units:
     """Cut each text before white space that follows a visible character.
 
     ``apart`` names ASCII marks that a pre-tokenizer always separates from a
     letter before them; texts are cut there too, which leaves fewer distinct
     units.  An empty text has no units.  The cut is left out where the
     character before might itself be white space outside ASCII, which only
-    makes a unit longer.
+    makes a unit longer.  Texts that are ``single_spaced``, with no other white
+    space than that, are cut before every space.
     """
     starts = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
     if starts[-1] == starts[0]:
@@ -96,10 +97,11 @@ def cut_units(texts: pa.StringArray, apart: bytes = b"") -> Units:
 
     blank = (data == 32) | ((data >= 9) & (data <= 13))
     at = np.flatnonzero(blank[1:] & (data[:-1] > 32)) + 1
-    wide = data[at - 1] >= 128
-    before = at[wide]
-    unclear = (data[before - 2] == 0xC2) | np.isin(data[np.maximum(before - 3, 0)], (0xE1, 0xE2, 0xE3))
-    at = np.concatenate([at[~wide], before[~unclear]])
+    if not single_spaced:
+        wide = data[at - 1] >= 128
+        before = at[wide]
+        unclear = (data[before - 2] == 0xC2) | np.isin(data[np.maximum(before - 3, 0)], (0xE1, 0xE2, 0xE3))
+        at = np.concatenate([at[~wide], before[~unclear]])
 
     cut = np.zeros(len(data) + 1, bool)
     cut[at] = True
