@@ -25,8 +25,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 def sound_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the documents that are neither too short, nor repetitive, nor mostly boilerplate."""
-    rejected = line_rules.apply_line_rules(docs).filter("not kept").select(F.coalesce("doc_id", F.lit(-1)).alias("id"))
-    return docs.join(rejected, F.coalesce("doc_id", F.lit(-1)) == rejected.id, "left_anti")
+    rows = docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
+    return line_rules.apply_line_rules(rows, carried=["row"]).filter("kept").select("row.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

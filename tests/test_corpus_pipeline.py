@@ -1,0 +1,17 @@
+"""Stages of the corpus pipeline on rows without ids and with repeated ones."""
+
+import corpus_pipeline
+
+SCHEMA = "doc_id bigint, text string, source string"
+
+
+def prose(seed):
+    return " ".join(f"w{seed}x{k}" for k in range(80))
+
+
+def test_only_rejected_rows_are_dropped(spark):
+    good = [(None, prose(1), "a"), (-1, prose(2), "a"), (5, prose(3), None), (5, prose(3), None)]
+    docs = spark.createDataFrame([*good, (None, "too short", "a"), (5, "short", "a"), (6, None, "a")], SCHEMA)
+    kept = corpus_pipeline.sound_documents(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(good, key=str)
