@@ -30,9 +30,17 @@ def sound_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> Da
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document of each class of near copies, the one with the least id."""
-    copies = chosen_path.similarity_classes(docs).filter("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each class of near copies, the first one.
+
+    Ids may be missing or repeat, so the rows are numbered, and stored once for
+    the numbers to stay the same.
+    """
+    path = f"{warehouse(spark)}/numbered-{uuid.uuid4().hex}"
+    docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    classes = chosen_path.similarity_classes(rows.select(F.col("number").alias("doc_id"), "row.text"))
+    copies = classes.filter("doc_id != class_id").select(F.col("doc_id").alias("number"))
+    return rows.join(copies, "number", "left_anti").select("row.*")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

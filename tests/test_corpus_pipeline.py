@@ -15,3 +15,11 @@ def test_only_rejected_rows_are_dropped(spark):
     kept = corpus_pipeline.sound_documents(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(good, key=str)
+
+
+def test_one_row_of_each_class_stays(spark):
+    rows = [(1, prose(1), "a")] * 3 + [(None, prose(2), "a")] * 3 + [(7, prose(1), "b"), (7, prose(3), "b")]
+    rows += [(None, prose(4), "a"), (None, None, "a")]
+    kept = corpus_pipeline.distinct_documents(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert kept.columns == ["doc_id", "text", "source"]
+    assert sorted((r.text or "") for r in kept.collect()) == ["", *(prose(i) for i in range(1, 5))]
