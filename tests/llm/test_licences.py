@@ -1,5 +1,9 @@
 """Licence notices planted in prose are found and named."""
 
+import textwrap
+
+import pytest
+
 from tillroll.llm.licences import fit, scan_licences
 
 PROSE = [f"the river {a} ran past {b} and the old mill in {c} weather" for a in "abcdefgh" for b in "xyz" for c in "rst"]
@@ -20,3 +24,20 @@ def test_planted_notices_are_found(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id bigint, text string, licence string")
     found = {(r.doc_id, r.paragraph): r.licence for r in scan_licences(docs, fit(PROSE)).collect()}
     assert found == {(1, 1): "Apache-2.0", (3, 0): "MIT", (3, 1): "unknown", (None, 0): "GPL", (7, 0): "CC-BY-NC"}
+
+
+@pytest.mark.parametrize("width", [40, 72, 80])
+def test_wrapped_notices_are_named(spark, width):
+    mit = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
+        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software."
+    )
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met:"
+    )
+    rows = [(i, f"{PROSE[i]}\n\n{textwrap.fill(t, width)}\n\n{PROSE[9]}") for i, t in enumerate([mit, bsd])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {(r.doc_id, r.paragraph): r.licence for r in scan_licences(docs, fit(PROSE)).collect()}
+    assert found[0, 2] == "MIT" and found[1, 2] == "BSD"

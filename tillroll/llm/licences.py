@@ -1,4 +1,4 @@
-"""Licence notices in texts, found by a classifier of paragraphs.
+"""Licence notices in texts, found by a classifier of lines and runs of lines.
 
 A logistic regression over hashed words and word pairs tells licence families
 apart and from other prose.  It learns from variants of known notices and from
@@ -36,8 +36,11 @@ UNNAMED = [
 ]
 
 
-def paragraph_features(paragraphs: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of the words and then of the neighbouring pairs of each paragraph, and the bounds of both."""
+def paragraph_features(paragraphs: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Buckets of the words and then of the neighbouring pairs of each paragraph, and the paragraph of each.
+
+    The third array has the bucket of the pair that joins each paragraph to the next one.
+    """
     spaced = pc.binary_join_element_wise("", pc.utf8_lower(paragraphs), " ")  # each word then starts with a space
     units = cut_units(spaced, b".,;:!?")
     words = units.keys.view(np.uint64)[units.codes]
@@ -47,7 +50,8 @@ def paragraph_features(paragraphs: pa.StringArray) -> tuple[np.ndarray, np.ndarr
     at = np.flatnonzero(inner)
     both = np.concatenate([words, pairs[at]]) >> np.uint64(48)
     text = np.repeat(np.arange(len(paragraphs)), np.diff(units.bounds))
-    return both.astype(np.int64), np.concatenate([text, text[at]])
+    joints = (pairs[units.bounds[1:-1] - 1] >> np.uint64(48)).astype(np.int64)
+    return both.astype(np.int64), np.concatenate([text, text[at]]), joints
 
 
 @dataclass
@@ -57,13 +61,15 @@ class LicenceModel:
     bias: np.ndarray
     temperature: float = 1.0
 
-    def raw(self, buckets: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
-        size = np.sqrt(np.maximum(np.bincount(text, minlength=n), 1))
-        sums = [np.bincount(text, w[buckets], n) for w in self.weights]
-        return np.column_stack(sums) / size[:, None] + self.bias
+    def sums(self, buckets: np.ndarray, text: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Summed weights and number of the features of each text."""
+        return np.column_stack([np.bincount(text, w[buckets], n) for w in self.weights]), np.bincount(text, minlength=n)
 
-    def chances(self, paragraphs: pa.StringArray) -> np.ndarray:
-        raw = self.raw(*paragraph_features(paragraphs), len(paragraphs)) / self.temperature
+    def raw(self, sums: np.ndarray, size: np.ndarray) -> np.ndarray:
+        return sums / np.sqrt(np.maximum(size, 1))[:, None] + self.bias
+
+    def chances(self, sums: np.ndarray, size: np.ndarray) -> np.ndarray:
+        raw = self.raw(sums, size) / self.temperature
         chance = np.exp(raw - raw.max(1, keepdims=True))
         return chance / chance.sum(1, keepdims=True)
 
@@ -93,14 +99,14 @@ def fit(prose: list[str], each: int = 60, epochs: int = 60) -> LicenceModel:
     texts, families = variants(rng, each)
     texts, labels = texts + prose, np.array([names.index(f) for f in families] + [0] * len(prose))
     model = LicenceModel(names, np.zeros((len(names), BUCKETS)), np.zeros(len(names)))
-    buckets, text = paragraph_features(pa.array(texts, pa.string()))
+    buckets, text, _ = paragraph_features(pa.array(texts, pa.string()))
     value = 1 / np.sqrt(np.maximum(np.bincount(text, minlength=len(texts)), 1))[text]
     truth = (labels[:, None] == np.arange(len(names))).astype(float)
     weight = 1 / np.bincount(labels, minlength=len(names))[labels]  # classes count alike
     weight /= weight.sum()
     seen = np.full_like(model.weights, 1e-8)
     for _ in range(epochs):
-        raw = model.raw(buckets, text, len(texts))
+        raw = model.raw(*model.sums(buckets, text, len(texts)))
         chance = np.exp(raw - raw.max(1, keepdims=True))
         error = (chance / chance.sum(1, keepdims=True) - truth) * weight[:, None]
         slope = np.stack([np.bincount(buckets, e[text] * value, BUCKETS) for e in error.T])
@@ -109,10 +115,11 @@ def fit(prose: list[str], each: int = 60, epochs: int = 60) -> LicenceModel:
         model.bias -= error.sum(0)
     fresh, families = variants(rng, each)
     wanted = np.array([names.index(f) for f in families])
+    sums = model.sums(*paragraph_features(pa.array(fresh))[:2], len(fresh))
 
     def loss(temperature: float) -> float:
         model.temperature = temperature
-        return -np.log(model.chances(pa.array(fresh))[np.arange(len(fresh)), wanted] + 1e-12).mean()
+        return -np.log(model.chances(*sums)[np.arange(len(fresh)), wanted] + 1e-12).mean()
 
     model.temperature = min((0.25, 0.5, 1.0, 2.0, 4.0), key=loss)
     model.bias[0] += 3 * model.temperature  # in texts, notices are far rarer than here
@@ -124,6 +131,7 @@ def word_set(text: str) -> set[str]:
 
 
 _NOTICE_WORDS = {family: [word_set(n) for n in notices] for family, notices in NOTICES.items()}
+_MOST_WORDS = max(len(n.split()) for notices in NOTICES.values() for n in notices)
 
 
 def template_share(paragraph: str, family: str) -> float:
@@ -132,6 +140,37 @@ def template_share(paragraph: str, family: str) -> float:
     return max((len(words & notice) / len(notice) for notice in _NOTICE_WORDS.get(family, [])), default=0.0)
 
 
+def line_runs(lines: pa.StringArray, owner: np.ndarray, model: LicenceModel) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Runs of 1, 2, 3 ... neighbouring lines of a text: their length, first lines and chances.
+
+    A run ends before a line without a word and after the end of a sentence.
+    It grows while the lines between its first and last one could be part of
+    the longest notice, however short they are.
+    """
+    if not len(lines):
+        return
+    buckets, text, joints = paragraph_features(lines)
+    sums, size = model.sums(buckets, text, len(lines))
+    yield 1, np.arange(len(lines)), model.chances(sums, size)
+    worded = pc.match_substring_regex(lines, r"[\pL\pN]").to_numpy(zero_copy_only=False)
+    ended = pc.match_substring_regex(lines, r"[.!?][\s*/#]*$").to_numpy(zero_copy_only=False)
+    goes_on = np.append((owner[1:] == owner[:-1]) & worded[1:] & worded[:-1] & ~ended[:-1], False)
+    words = pc.count_substring_regex(lines, r"[\pL\pN]\S*").to_numpy()
+    first, total, n = np.arange(len(lines)), sums, size
+    between, length = np.zeros(len(lines), np.int64), 1
+    while True:
+        last = first + length - 1
+        if length > 1:
+            between = between + words[last]
+        longer = goes_on[last] & (between < _MOST_WORDS)
+        first, last, between = first[longer], last[longer], between[longer]
+        if not len(first):
+            return
+        total = total[longer] + model.weights[:, joints[last]].T + sums[last + 1]
+        n, length = n[longer] + 1 + size[last + 1], length + 1
+        yield length, first, model.chances(total, n)
+
+
 def train(docs: DataFrame, most_paragraphs: int = 4000) -> LicenceModel:
     """Fit a model, with up to ``most_paragraphs`` paragraphs of ``docs`` that speak of no licence as prose."""
     drawn = draw(docs.filter("text is not null").select("doc_id", "text"), most_paragraphs // 4, "doc_id")
@@ -142,9 +181,9 @@ def train(docs: DataFrame, most_paragraphs: int = 4000) -> LicenceModel:
 
 
 def scan_licences(docs: DataFrame, model: LicenceModel, least: float = 0.5, least_share: float = 0.6) -> DataFrame:
-    """Licence notices in all paragraphs (lines) of ``docs``, one row each.
+    """Licence notices in all lines of ``docs``, one row each; a notice may be wrapped over several lines.
 
-    Returns ``doc_id``, ``paragraph`` (its number, from 0), ``licence``,
+    Returns ``doc_id``, ``paragraph`` (the number of its first line, from 0), ``licence``,
     ``probability`` that it is a notice, ``template_share`` and the ``notice``
     itself.  ``licence`` is ``unknown`` if no family reaches ``least`` or the
     likeliest one's notices share under ``least_share`` of their words.
@@ -160,15 +199,24 @@ def scan_licences(docs: DataFrame, model: LicenceModel, least: float = 0.5, leas
                 at += len(texts)
                 lists = pc.split_pattern(texts, "\n")
                 paragraphs, owner = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
-                chance = model.chances(paragraphs)
-                rows = []
-                for i in np.flatnonzero(chance[:, 0] < 0.5).tolist():
-                    best, notice = 2 + int(chance[i, 2:].argmax()), paragraphs[i].as_py()
-                    share = template_share(notice, model.families[best])
-                    sure = chance[i, best] >= least * (1 - chance[i, 0]) and share >= least_share
-                    number = i - int(np.searchsorted(owner, owner[i]))
-                    licence = model.families[best] if sure else UNKNOWN
-                    rows.append((ids[int(owner[i])].as_py(), number, licence, float(1 - chance[i, 0]), share, notice))
+                found = []
+                for length, first, chance in line_runs(paragraphs, owner, model):
+                    for k in np.flatnonzero(chance[:, 0] < 0.5).tolist():
+                        i, best = int(first[k]), 2 + int(chance[k, 2:].argmax())
+                        notice = "\n".join(paragraphs.slice(i, length).to_pylist())
+                        share = template_share(notice, model.families[best])
+                        sure = chance[k, best] >= least * (1 - chance[k, 0]) and share >= least_share
+                        if sure or length == 1:
+                            # A line that is a notice by itself comes first, then what has most of one.
+                            order = (not sure, length > 1 or share < 0.8, -share, length, i)
+                            licence = model.families[best] if sure else UNKNOWN
+                            found.append((order, licence, float(1 - chance[k, 0]), share, notice))
+                rows, taken = [], np.zeros(len(paragraphs), bool)
+                for (*_, length, i), *values in sorted(found):
+                    if not taken[i : i + length].any():
+                        taken[i : i + length] = True
+                        number = i - int(np.searchsorted(owner, owner[i]))
+                        rows.append((ids[int(owner[i])].as_py(), number, *values))
                 columns = list(zip(*rows, strict=True)) or [[]] * 6
                 kinds = (pa.int64(), pa.int32(), pa.string(), pa.float64(), pa.float64(), pa.string())
                 yield pa.RecordBatch.from_arrays(
