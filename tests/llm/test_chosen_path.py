@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from tillroll.llm import chosen_path
-from tillroll.llm.chosen_path import similarity_classes, word_runs
+from tillroll.llm.chosen_path import repetitions, sampled_functions, similarity_classes, word_runs
 
 SCHEMA = "doc_id bigint, text string, class_id string, root int"
 
@@ -64,3 +64,13 @@ def test_words_of_all_scripts_are_told_apart():
     texts = [" ".join(words), "ሀለ ሐመ ሠረ ሰሸ ቀበ ተቸ ኀነ", "thế kỷ mới về một nước Việt", "“one” “two” ‘three’ four… five” six”", "a\u3000b\xa0c\u2003d\x0be f\x85g"]
     _, bounds = word_runs(pa.array(texts))
     assert np.diff(bounds).tolist() == [len(runs(t)) for t in texts]
+
+
+def test_repetitions_reach_the_recall():
+    rng = np.random.default_rng(3)
+    for similarity, recall in ((0.8, 0.9), (0.8, 0.999), (0.5, 0.99)):
+        drawn = np.concatenate([sampled_functions(r, similarity) for r in range(repetitions(similarity, recall))])
+        agree = rng.random((100_000, chosen_path.FUNCTIONS)) < similarity
+        assert (agree[:, drawn].sum(1) >= 2).mean() >= recall - 0.001
+    assert repetitions(0.8, 0.9) < repetitions(0.8, 0.99999) < repetitions(0.5, 0.99999)
+    assert repetitions(0.05, 1.0) > 0

@@ -4,7 +4,8 @@ A text is the set of its runs of five words.  Each repetition samples a few
 hash functions and deals the texts into buckets by the least hash of their set,
 so similar texts tend to meet.  Buckets that stay large are split again by
 functions sampled for that bucket, and all others are compared exactly, text by
-text.  Repetitions make up for pairs that one of them separates.
+text.  Repetitions make up for pairs that one of them separates, and go on until
+a given share of the pairs is expected to meet.
 """
 
 from __future__ import annotations
@@ -24,7 +25,6 @@ from tillroll.session import ensure_checkpoint_dir
 
 WORDS = 5
 FUNCTIONS = 64
-REPETITIONS = 8
 MOST_SPLITS = 8
 BLOCK = 512  # texts compared with each other at a time
 WHITE_SPACE = r"[\s\v\x1C-\x1F\x{85}\p{Z}]+"
@@ -45,6 +45,21 @@ def sampled_functions(path: int, similarity: float) -> np.ndarray:
     return np.flatnonzero(chance < np.uint64(2**64 / (similarity * FUNCTIONS)))
 
 
+def repetitions(similarity: float, recall: float) -> int:
+    """How many repetitions let at least ``recall`` of the pairs that are just similar meet in two first buckets.
+
+    Once every function was drawn twice, more repetitions would find no more pairs.
+    """
+    drawn, n, apart = np.zeros(FUNCTIONS, np.int64), 0, 1 - similarity
+    while (drawn < 2).any():
+        drawn[sampled_functions(n, similarity)] += 1
+        n, some, once = n + 1, int((drawn > 0).sum()), int((drawn == 1).sum())
+        # A pair is lost if it agrees on no function, or only on one that was drawn once.
+        if some and apart**some + once * similarity * apart ** (some - 1) <= 1 - recall:
+            break
+    return n
+
+
 def least_hashes(values: np.ndarray, first: np.ndarray, function: int) -> np.ndarray:
     """The least hash of each set by one function; sets start at ``first``."""
     return np.minimum.reduceat(mixed(values + np.uint64(function + 1) * _ODD), first)
@@ -75,14 +90,15 @@ def set_keys(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.add.reduceat(mixed(values * _ODD), first).view(np.int64) if len(first) else np.zeros(0, np.int64)
 
 
-def first_buckets(docs: DataFrame, similarity: float) -> DataFrame:
+def first_buckets(docs: DataFrame, similarity: float, recall: float) -> DataFrame:
     """``doc_id``, the ``text_key`` of its set of runs, and its ``paths`` into the first buckets of all repetitions.
 
     A text without words has neither.
     """
 
+    roots = [(r, f) for r in range(repetitions(similarity, recall)) for f in sampled_functions(r, similarity).tolist()]
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        roots = [(r, f) for r in range(REPETITIONS) for f in sampled_functions(r, similarity).tolist()]
         for batch in batches:
             at = 0
             for texts in blocks(batch["text"]):
@@ -240,19 +256,21 @@ def similar_texts(leaves: DataFrame, texts: DataFrame, similarity: float) -> Dat
     return rows.groupBy("cell").applyInArrow(compare_cell, "text_key bigint, root bigint, links bigint")
 
 
-def similarity_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+def similarity_classes(docs: DataFrame, similarity: float = 0.8, recall: float = 0.9999) -> DataFrame:
     """Classes of documents whose texts share at least ``similarity`` of their runs of words (Jaccard).
 
     Returns ``doc_id``, ``class_id`` (the least id among all documents that
     chains of links connect) and ``n_links`` (the other documents that are
     similar to it, copies included), one row per input row.  Null, empty and
     blank texts are similar to none.  Rows may repeat and ids may be null.
+    At least ``recall`` of the pairs at the limit are expected to meet in the
+    first buckets, and more of those that are more similar.
 
     Copies are joined by one representative.  A bucket that cannot be split,
     as all its texts are alike, is compared in blocks, so tasks stay bounded.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    dealt = first_buckets(docs, similarity).checkpoint()
+    dealt = first_buckets(docs, similarity, recall).checkpoint()
     known = dealt.filter("text_key is not null")
     texts = known.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.min("paths").alias("paths"))
     texts = texts.checkpoint()
