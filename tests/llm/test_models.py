@@ -2,6 +2,7 @@
 
 import random
 
+from tillroll.llm import quality_fm
 from tillroll.llm.language_gru import identify_language, train
 from tillroll.llm.quality_fm import score_quality
 
@@ -37,3 +38,11 @@ def test_languages_are_told_apart(spark):
     assert all(found[i].lang_pred == docs[i][2] for i in range(40, 80))
     assert [found[i].lang_pred for i in (100, 101, 102, 103)] == ["und", "und", "und", "bb"]
     assert {r.lang_pred for r in identify_language(table, train(table.limit(0))).collect()} == {"und"}
+
+
+def test_repeated_rows_are_learned_from_once(spark, monkeypatch):
+    sizes, fit = [], quality_fm.fit
+    monkeypatch.setattr(quality_fm, "fit", lambda words, statistics, labels: sizes.append(len(labels)) or fit(words, statistics, labels))
+    docs = spark.createDataFrame([(1, "good text", 9)] * 500 + [(2, "bad text", 8), (2, None, 0)], "doc_id bigint, text string, n_chars bigint")
+    quality_fm.train(docs, spark.createDataFrame([(1, 1), (2, 0)], "doc_id bigint, quality int"))
+    assert sizes == [3]

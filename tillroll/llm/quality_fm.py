@@ -136,7 +136,7 @@ def train(docs: DataFrame, labels: DataFrame, metadata: str = "n_chars", most_la
     """Fit a model on up to ``most_labels`` labelled documents, drawn by a hash of their id.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1); rows where either is
-    null are left out.  Without any labelled document every score is 0.5.
+    null are left out.  Repeated rows of a document count once.  Without any labelled document every score is 0.5.
     """
     drawn = labels.filter("doc_id is not null and quality is not null").select("doc_id", "quality")
     drawn = draw(drawn, most_labels, "doc_id", "quality")  # bounded, so it may be broadcast
@@ -161,7 +161,9 @@ def train(docs: DataFrame, labels: DataFrame, metadata: str = "n_chars", most_la
                 )
 
     columns = "quality int, words array<int>, shares array<float>, statistics array<double>"
-    found = rows.join(F.broadcast(drawn), "doc_id").mapInArrow(extract, columns).toArrow().combine_chunks()
+    known = rows.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "text", "quality").agg(F.min("metadata").alias("metadata"))
+    known = known.orderBy("doc_id", "quality", F.xxhash64("text"))  # the model depends on the order
+    found = known.mapInArrow(extract, columns).toArrow().combine_chunks()
     if not len(found):
         size = WORD_BUCKETS + STATISTICS * (RANGES + 1)
         return FactorisationMachine(np.zeros((STATISTICS, RANGES - 1)), 0.0, np.zeros(size), np.zeros((size, 1)))
