@@ -15,12 +15,14 @@ from tillroll.llm import (
     byte_bpe,
     chosen_path,
     genetic_packing,
+    histogram_shards,
     language_gru,
     learned_partitions,
     licences,
     line_rules,
     packed_ids,
     quality_fm,
+    term_tree,
     token_counts,
 )
 
@@ -93,3 +95,22 @@ def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Class of near copies and number of similar documents for every document."""
     return chosen_path.similarity_classes(read(spark, source_dir, "documents"))
+
+
+def sharded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's place in one of 16 shards of near equal bytes."""
+    sharded = histogram_shards.shard_documents(read(spark, source_dir, "documents"))
+    return sharded.select(
+        "doc_id",
+        "size",
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def ranked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 10 documents that best match the terms of each benchmark item."""
+    return term_tree.rank_documents(read(spark, source_dir, "documents"), read(spark, source_dir, "benchmark"))
