@@ -12,7 +12,7 @@ def norm(v):
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float) and math.isnan(v):
         return "nan"
-    return v
+    return tuple(v) if isinstance(v, list) else v
 
 
 def rows_of(df: DataFrame) -> Counter:

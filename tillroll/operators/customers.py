@@ -218,21 +218,30 @@ def approx_category_affinity(sales: DataFrame, more_than: int = 5, rsd: float =
     )
 
 
-def customer_history(sales: DataFrame) -> DataFrame:
-    """Versions of each customer's gender and age group with validity dates, for joins as of a sale.
+def _profile_days(sales: DataFrame) -> DataFrame:
+    """Gender and age group of each customer's last sale on each day, and whether they equal those of the day before it.
 
-    A day counts with its last sale.  Rows are reduced to one per customer and
-    day first, so even the walk-in account has no more than the calendar.
+    Rows are reduced to one per customer and day, so even the walk-in account
+    has no more than the calendar.
     """
     last = F.max(F.struct("sale_time", "transactions_id", "gender", bands.age_group().alias("age_group")))
     days = sales.groupBy("customer_id", "sale_date").agg(last.alias("last"))
-    days = days.select("customer_id", F.col("sale_date").alias("valid_from"), "last.gender", "last.age_group")
-    in_order = Window.partitionBy("customer_id").orderBy("valid_from")
+    days = days.select("customer_id", "sale_date", "last.gender", "last.age_group")
+    in_order = Window.partitionBy("customer_id").orderBy("sale_date")
     same = F.lag("gender").over(in_order).eqNullSafe(F.col("gender")) & F.lag("age_group").over(in_order).eqNullSafe(
         F.col("age_group")
     )
-    following = F.lead("valid_from").over(in_order)
-    return days.withColumn("_same", same).filter(~F.col("_same")).select(
+    return days.withColumn("_same", same)
+
+
+def customer_history(sales: DataFrame) -> DataFrame:
+    """Versions of each customer's gender and age group with validity dates, for joins as of a sale.
+
+    A day counts with its last sale.
+    """
+    starts = _profile_days(sales).filter(~F.col("_same")).withColumnRenamed("sale_date", "valid_from")
+    following = F.lead("valid_from").over(Window.partitionBy("customer_id").orderBy("valid_from"))
+    return starts.select(
         "customer_id",
         "valid_from",
         F.date_sub(following, 1).alias("valid_to"),
@@ -242,6 +251,24 @@ def customer_history(sales: DataFrame) -> DataFrame:
     )
 
 
+def sales_with_profile(sales: DataFrame) -> DataFrame:
+    """Each sale with the version of its customer that is valid on its day: ``profile_from, profile_gender, profile_age_group``.
+
+    The version is found once for each customer and day, so sales are joined by
+    equal keys and never paired with all versions of their customer.
+    """
+    so_far = Window.partitionBy("customer_id").orderBy("sale_date")
+    start = F.last(F.when(~F.col("_same"), F.col("sale_date")), ignorenulls=True).over(so_far)
+    days = _profile_days(sales).select(
+        "customer_id",
+        "sale_date",
+        start.alias("profile_from"),
+        F.col("gender").alias("profile_gender"),
+        F.col("age_group").alias("profile_age_group"),
+    )
+    return sales.join(days, ["customer_id", "sale_date"])
+
+
 def customer_value_by_category_tier(sales: DataFrame) -> DataFrame:
     """Each customer's orders, units and lifetime value per category and price tier, with the tier's share."""
     values = sales.groupBy("customer_id", "category", bands.price_tier().alias("price_tier")).agg(

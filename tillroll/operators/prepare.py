@@ -34,26 +34,6 @@ def incomplete(columns: list[str] = REQUIRED_COLUMNS) -> Column:
     return cond
 
 
-def _record(columns: list[str] = VALUE_COLUMNS) -> Column:
-    return F.struct(*[F.col(c) for c in columns])
-
-
-def version_bounds(raw: DataFrame, key: str = "transactions_id", columns: list[str] = VALUE_COLUMNS) -> DataFrame:
-    """Per key, the least and greatest version of the row and the row count.
-
-    One shuffle on the key.  ``min``/``max`` of a struct combine map-side,
-    so a key repeated many times (copies of one row) is reduced before it
-    is shuffled.  The key has one version exactly when both bounds are
-    equal (nulls equal to nulls).
-    """
-    rec = _record(columns)
-    return raw.groupBy(key).agg(
-        F.min(rec).alias("lo"),
-        F.max(rec).alias("hi"),
-        F.count(F.lit(1)).alias("rows"),
-    )
-
-
 def single_version_rows(raw: DataFrame, key: str = "transactions_id") -> DataFrame:
     """One row per key whose rows are all identical; keys with two versions are dropped.
 
@@ -62,7 +42,11 @@ def single_version_rows(raw: DataFrame, key: str = "transactions_id") -> DataFra
     versions are then counted per key with a window, and keys with more
     than one version are dropped.
     """
-    versions = raw.distinct()
+    return _only_versions(raw.distinct(), key)
+
+
+def _only_versions(versions: DataFrame, key: str = "transactions_id") -> DataFrame:
+    """The rows of ``versions``, which are all different, whose key has no other version."""
     count = F.count(F.lit(1)).over(Window.partitionBy(key))
     return versions.withColumn("_versions", count).filter(F.col("_versions") == 1).drop("_versions")
 
@@ -77,6 +61,11 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     return drop_incomplete(single_version_rows(raw.select(*SALES_COLUMNS)))
 
 
+def clean_versions(versions: DataFrame) -> DataFrame:
+    """The loaded rows among sales without copies; further columns stay."""
+    return drop_incomplete(_only_versions(versions))
+
+
 def clean_sales_where(raw: DataFrame, wanted: Column) -> DataFrame:
     """The loaded sales rows for which ``wanted`` holds, without cleaning the whole table.
 
@@ -88,22 +77,6 @@ def clean_sales_where(raw: DataFrame, wanted: Column) -> DataFrame:
     return found.join(others, F.col("transactions_id").eqNullSafe(F.col("_id")), "left_anti")
 
 
-def with_profit(df: DataFrame) -> DataFrame:
-    return df.withColumn("profit", money.row_profit())
-
-
-def with_profit_margin(df: DataFrame) -> DataFrame:
-    return df.withColumn("profit_margin", money.row_margin())
-
-
-def with_age_group(df: DataFrame, age_bands: list[bands.Band] = bands.AGE_GROUPS) -> DataFrame:
-    return df.withColumn("age_group", bands.band("age", age_bands))
-
-
-def with_day_of_week(df: DataFrame) -> DataFrame:
-    return df.withColumn("day_of_week", calendar.padded_weekday_name("sale_date"))
-
-
 def enrich(df: DataFrame, age_bands: list[bands.Band] = bands.AGE_GROUPS) -> DataFrame:
     """Append profit, profit_margin, age_group and day_of_week in one projection."""
     return df.select(

@@ -301,6 +301,30 @@ def executive_summary(sales: DataFrame) -> DataFrame:
     )
 
 
+def revenue_cube(sales: DataFrame) -> DataFrame:
+    """Orders, units, revenue, profit and distinct customers at every level of month, category and gender.
+
+    A column that a level adds up over is null.  Rows are reduced to one per
+    customer, month, category and gender before they are repeated for each
+    level.
+    """
+    levels = ["month", "category", "gender"]
+    sales = sales.withColumn("month", calendar.month_text())
+    reduced = sales.groupBy(*levels, "customer_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("quantity").alias("units"),
+        money.exact_sum("total_sale").alias("revenue"),
+        F.sum(money.exact("total_sale") - money.exact("cogs")).alias("profit"),
+    )
+    return reduced.cube(*levels).agg(
+        F.sum("orders").alias("orders"),
+        F.sum("units").alias("units"),
+        money.rounded(F.sum("revenue")).alias("revenue"),
+        money.rounded(F.sum("profit")).alias("profit"),
+        F.count_distinct("customer_id").alias("unique_customers"),
+    )
+
+
 def apply_band_rules(sales: DataFrame, rules: DataFrame) -> DataFrame:
     """Age group, shift and price tier of each sale, taken from a rules table.
 

@@ -6,6 +6,8 @@ category), whose number is bounded by the calendar, not by the data volume.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -147,3 +149,62 @@ def monthly_active_customers(sales: DataFrame) -> DataFrame:
         "new_customers",
         (F.col("active_customers") - F.col("new_customers")).alias("returning_customers"),
     )
+
+
+PERIOD_SCHEMA = T.StructType(
+    [
+        T.StructField("starts_on", T.DateType()),
+        T.StructField("ends_on", T.DateType()),
+        T.StructField("days", T.LongType()),
+        T.StructField("mean_revenue", T.DoubleType()),
+    ]
+)
+
+
+def level_starts(values: np.ndarray) -> list[int]:
+    """Where each period starts when ``values`` are cut into periods of steady level.
+
+    The cut has the least sum of squared differences from the periods' means
+    plus ``2 * variance * ln(n)`` for each period, and then the fewest periods.
+    Every place of the last period's start is tried for each end, so it is the best of all cuts.
+    """
+    n = len(values)
+    spread = values.std(ddof=1) if n > 1 else 0.0
+    if spread <= 1e-12 * np.abs(values).max(initial=0.0):
+        return [0]
+    # On one scale for all data, so that a fixed difference tells equal costs from different ones.
+    scaled = (values - values.mean()) / spread
+    sums, squares = (np.concatenate([[0.0], np.cumsum(x)]) for x in (scaled, scaled**2))
+    cost, periods, last = np.zeros(n + 1), np.zeros(n + 1, int), np.zeros(n + 1, int)
+    for end in range(1, n + 1):
+        starts = np.arange(end)
+        within = squares[end] - squares[:end] - (sums[end] - sums[:end]) ** 2 / (end - starts)
+        costs = cost[:end] + within + 2 * np.log(n)
+        best = np.flatnonzero(costs <= costs.min() + 1e-9)
+        last[end] = best[np.argmin(periods[best])]
+        cost[end], periods[end] = costs[last[end]], periods[last[end]] + 1
+    found, end = [], n
+    while end:
+        end = int(last[end])
+        found.append(end)
+    return found[::-1]
+
+
+def revenue_change_points(sales: DataFrame) -> DataFrame:
+    """Periods in which daily revenue kept its level, by the best cut of all days with revenue.
+
+    The search needs all days in order.  It gets one row per day, so its one
+    task grows with the calendar and not with the sales.
+    """
+
+    def cut(days: pd.DataFrame) -> pd.DataFrame:
+        days = days.sort_values("sale_date")
+        revenue = days["revenue"].to_numpy()
+        starts = level_starts(revenue)
+        ends = [*starts[1:], len(days)]
+        dates = days["sale_date"].tolist()
+        rows = [(dates[a], dates[b - 1], b - a, revenue[a:b].mean()) for a, b in zip(starts, ends, strict=True)]
+        return pd.DataFrame(rows, columns=PERIOD_SCHEMA.names)
+
+    daily = sales.groupBy("sale_date").agg(money.as_double(money.exact_sum("total_sale")).alias("revenue"))
+    return daily.filter("revenue IS NOT NULL").groupBy().applyInPandas(cut, PERIOD_SCHEMA)

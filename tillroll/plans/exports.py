@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import prepare, quality
+from tillroll.operators import ledger, prepare, quality
 from tillroll.plans.load import LOADED_COLUMNS_SQL, read_snapshot
+from tillroll.plans.sqltext import COMPLETE, r
 from tillroll.schema import SALES_COLUMNS
 from tillroll.session import warehouse_for
 from tillroll.sources import exports, read_export_lines, versioned
@@ -121,3 +122,35 @@ s AS (SELECT v.* FROM versions v JOIN single USING (transactions_id)
         AND cogs IS NOT NULL)
 SELECT {LOADED_COLUMNS_SQL} FROM s
 """
+
+
+def store_day_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Close each store's day from its export files: what arrived, what was rejected and what was sold."""
+    target = warehouse_for(spark, source_dir) + "/ledger"
+    stored = versioned.write_version(exports.parse_export_lines(read_export_lines(spark, source_dir)), f"{target}/parsed_lines")
+    parsed = spark.read.parquet(stored)
+    versioned.write_version(exports.rejected_lines(parsed), f"{target}/line_rejects")
+    rejects = quality.load_rejects(exports.valid_rows(parsed).select(*SALES_COLUMNS))
+    versioned.write_version(rejects, f"{target}/quarantine")
+    return spark.read.parquet(versioned.write_version(ledger.store_day_ledger(parsed), f"{target}/days"))
+
+
+STORE_DAY_LEDGER_SQL = f"""WITH {PARSED_LINES},
+names AS (
+  SELECT DISTINCT file_name, regexp_extract(file_name, '^exports/([^/]+)/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})_[^/]*[.]csv$', 1) AS st,
+         TRY_CAST(regexp_extract(file_name, '^exports/([^/]+)/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})_[^/]*[.]csv$', 2) AS DATE) AS d
+  FROM export_lines
+),
+f AS (SELECT file_name, CASE WHEN d IS NOT NULL THEN st END AS store, d AS file_date FROM names),
+lines AS (SELECT file_name, count(*) AS data_lines, count(reason) AS rejected FROM q GROUP BY 1),
+versions AS (SELECT {", ".join(SALES_COLUMNS)}, min(file_name) AS file_name FROM q WHERE reason IS NULL GROUP BY ALL),
+sold AS (
+  SELECT *, TRY_CAST(total_sale AS DECIMAL(24,6)) AS t, TRY_CAST(cogs AS DECIMAL(24,6)) AS c FROM versions
+  WHERE {COMPLETE} AND transactions_id IN (SELECT transactions_id FROM versions GROUP BY 1 HAVING count(*) = 1)
+),
+sums AS (SELECT file_name, count(*) AS orders, sum(t) AS revenue, sum(t - c) AS profit FROM sold GROUP BY 1)
+SELECT store, file_date, count(*)::BIGINT AS files, coalesce(sum(data_lines), 0)::BIGINT AS data_lines,
+       coalesce(sum(rejected), 0)::BIGINT AS rejected_lines, coalesce(sum(orders), 0)::BIGINT AS orders,
+       {r("sum(revenue)")} AS revenue, {r("sum(profit)")} AS profit
+FROM f LEFT JOIN lines USING (file_name) LEFT JOIN sums USING (file_name) GROUP BY 1, 2
+"""

@@ -645,6 +645,23 @@ FROM s GROUP BY 1, 2"""
 EXECUTIVE_SUMMARY_SQL = with_clean(EXECUTIVE_SUMMARY_BODY)
 
 
+def revenue_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Totals and distinct customers at every level of month, category and gender."""
+    return reports.revenue_cube(loaded_sales(spark, source_dir))
+
+
+REVENUE_CUBE_SQL = with_clean(f"""
+SELECT {MONTH} AS month, category, gender, count(*)::BIGINT AS orders, sum(quantity)::BIGINT AS units,
+       {r(xs('total_sale'))} AS revenue, {r(PROFIT_SUM)} AS profit, count(DISTINCT customer_id)::BIGINT AS unique_customers
+FROM s GROUP BY CUBE (1, 2, 3)
+""")
+
+
+def revenue_change_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods in which daily revenue kept its level."""
+    return trends.revenue_change_points(loaded_sales(spark, source_dir))
+
+
 def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer, gender and age group: orders, value, dates, categories and days since last purchase."""
     table = customers.customer_360(loaded_sales(spark, source_dir))
