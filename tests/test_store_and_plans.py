@@ -3,10 +3,13 @@
 import tempfile
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.sql import functions as F
+
 from tests.conftest import data_dir
 from tests.helpers import rows_of
 from tillroll.operators import customers, prepare, reports, rfm
 from tillroll.plans import load, suite
+from tillroll.plans import reports as plan_reports
 from tillroll.plans.reports import loaded_sales
 from tillroll.schema import SALES_COLUMNS
 from tillroll.sources import read_sales, versioned
@@ -36,6 +39,33 @@ def test_other_sessions_see_the_dashboards_after_each_merge(spark):
     merged = load.merge_feed_upsert(spark, source).count()
     assert other.sql("SELECT sum(orders) FROM vw_executive_summary").first()[0] == merged != before
     assert other.sql("SELECT sum(total_orders) FROM vw_customer_360").first()[0] == merged
+    # Reports over the raw table leave the merged figures in place.
+    assert plan_reports.executive_summary(spark, source).agg({"orders": "sum"}).first()[0] == before
+    plan_reports.customer_360(spark, source)
+    suite.business_report_suite(spark, source)
+    for view, orders in (("vw_executive_summary", "orders"), ("vw_customer_360", "total_orders")):
+        assert other.sql(f"SELECT sum({orders}) FROM {view}").first()[0] == merged
+
+
+def test_reports_publish_where_nothing_was_loaded(spark):
+    source = tempfile.mkdtemp(prefix="source-")
+    raw = read_sales(spark, data_dir("sf0.001"))
+    for share in (0.5, 1.0):
+        raw.sample(share, seed=1).write.mode("overwrite").parquet(f"{source}/retail_sales.parquet")
+        found = plan_reports.executive_summary(spark, source)
+        assert rows_of(spark.table("vw_executive_summary")) == rows_of(found)
+
+
+def test_months_of_a_snapshot_are_read_alone_and_misfits_are_listed(spark):
+    target = tempfile.mkdtemp(prefix="load-")
+    raw = read_sales(spark, data_dir("sf0.001"))
+    odd = raw.limit(1).withColumns({"sale_time": F.lit("25:00:00"), "transactions_id": F.lit(-1).cast("bigint")})
+    loaded = load.run_load(raw.unionByName(odd), target)
+    assert [(r.transactions_id, r.reason) for r in spark.read.parquet(loaded.misfits).collect()] == [(-1, "sale_time")]
+    month = spark.read.schema(load.STORED_SCHEMA).parquet(loaded.snapshot).filter("month = '2022-03'")
+    formatted = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    assert "PartitionFilters: [isnotnull(month" in month._jdf.queryExecution().explainString(formatted)
+    assert month.count() == load.read_snapshot(spark, loaded.snapshot).filter("date_format(sale_date, 'yyyy-MM') = '2022-03'").count()
 
 
 def test_rerun_of_the_load_gives_the_same_rows(spark):

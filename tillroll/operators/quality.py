@@ -196,21 +196,29 @@ def customer_attribute_drift(sales: DataFrame) -> DataFrame:
     )
 
 
-def load_rejects(raw: DataFrame) -> DataFrame:
-    """Distinct raw rows the load drops, each with its reason.
+def row_versions(raw: DataFrame) -> DataFrame:
+    """Each different row once, with its ``_copies`` and the ``_versions`` of its transaction id."""
+    distinct = raw.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    return distinct.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy("transactions_id")))
+
+
+def rejected_versions(versions: DataFrame) -> DataFrame:
+    """The rows that the load drops, for the result of ``row_versions``, each with its reason.
 
     ``conflicting_key`` when the id has more than one distinct version,
     else ``incomplete`` for a missing required field.
     """
-    distinct = raw.select(*SALES_COLUMNS).groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    versions = F.count(F.lit(1)).over(Window.partitionBy("transactions_id"))
-    tagged = distinct.select(*SALES_COLUMNS, versions.alias("_versions"))
-    return tagged.filter((F.col("_versions") > 1) | incomplete()).select(
+    return versions.filter((F.col("_versions") > 1) | incomplete()).select(
         *SALES_COLUMNS,
         F.when(F.col("_versions") > 1, F.lit("conflicting_key")).otherwise(F.lit("incomplete")).alias("reason"),
     )
 
 
+def load_rejects(raw: DataFrame) -> DataFrame:
+    """Distinct raw rows the load drops, each with its reason."""
+    return rejected_versions(row_versions(raw))
+
+
 __all__ = [
     "category_label_audit",
     "clean_sales",

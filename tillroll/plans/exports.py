@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import ledger, prepare, quality
-from tillroll.plans.load import LOADED_COLUMNS_SQL, read_snapshot
+from tillroll.operators import ledger, quality
+from tillroll.plans.load import LOADED_COLUMNS_SQL, read_snapshot, split_load
 from tillroll.plans.sqltext import COMPLETE, r
 from tillroll.schema import SALES_COLUMNS
 from tillroll.session import warehouse_for
@@ -38,9 +38,7 @@ def load_sales_from_exports(spark: SparkSession, source_dir: str) -> DataFrame:
     target = warehouse_for(spark, source_dir) + "/exports_load"
     parsed = exports.parse_export_lines(read_export_lines(spark, source_dir))
     versioned.write_version(exports.rejected_lines(parsed), f"{target}/line_rejects")
-    rows = exports.valid_rows(parsed).select(*SALES_COLUMNS)
-    versioned.write_version(quality.load_rejects(rows), f"{target}/quarantine")
-    snapshot = versioned.write_version(prepare.enrich(prepare.clean_sales(rows)), f"{target}/sales")
+    snapshot, _ = split_load(exports.valid_rows(parsed).select(*SALES_COLUMNS), target)
     return read_snapshot(spark, snapshot)
 
 

@@ -2,16 +2,18 @@
 
 Layout under a warehouse folder::
 
-    sales/v=N             enriched 15-column snapshot, one version per load or merge
+    versions/v=N          distinct raw rows with their copies and the versions of their id
+    sales/v=N             enriched 15-column snapshot in one folder a month, one version per load or merge
     quarantine/v=N        raw rows the load dropped, with a reason
+    misfits/v=N           raw rows that break the declared schema, with the column
     audits/<name>/v=N     the four audits of the load
+    state/v=N             loaded rows beside the feed records that replace them
     changes/v=N           change list written next to each merged version
     executive_summary/v=N stored monthly summary, refreshed month by month
-
     customer_360/v=N      stored customer dashboard
 
 Each load or merge points the catalog views ``vw_executive_summary`` and
-``vw_customer_360`` to the tables of its new snapshot.
+``vw_customer_360`` to the tables of its new snapshot.  Reports leave them there.
 """
 
 from __future__ import annotations
@@ -20,9 +22,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.functions import calendar
-from tillroll.operators import customers, feed, prepare, quality, reports
+from tillroll.operators import conform, customers, feed, prepare, quality, reports
 from tillroll.plans import reports as plan_reports
 from tillroll.plans.sqltext import CLEAN_SALES, INCOMPLETE, with_clean
 from tillroll.schema import ENRICHED_SCHEMA, SALES_COLUMNS
@@ -30,12 +33,12 @@ from tillroll.session import warehouse_for
 from tillroll.sources import read_feed, read_sales
 from tillroll.sources import versioned
 
-AUDITS = {
-    "duplicate_keys": quality.duplicate_keys,
+ROW_AUDITS = {
     "null_audit": quality.null_audit,
     "rule_violations": quality.rule_violations,
     "reconcile_totals": quality.reconcile_totals,
 }
+STORED_SCHEMA = T.StructType([*ENRICHED_SCHEMA.fields, T.StructField("month", T.StringType())])
 
 
 @dataclass
@@ -43,6 +46,38 @@ class LoadResult:
     snapshot: str
     quarantine: str
     audits: dict[str, str]
+    misfits: str
+
+
+def write_snapshot(sales: DataFrame, target: str) -> str:
+    """Store enriched ``sales`` as the next snapshot, with one folder a month so that reports of a month read no other.
+
+    Rows are dealt to files of even size: a busy month gets several and quiet ones few.
+    """
+    by_month = sales.withColumn("month", calendar.month_text()).hint("rebalance", "month")
+    return versioned.write_version(by_month, f"{target}/sales", ["month"])
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(STORED_SCHEMA).parquet(path).drop("month")
+
+
+def store_versions(raw: DataFrame, target: str) -> DataFrame:
+    """Find the distinct rows and the versions of each id, which all later steps of a load need, and store them once."""
+    path = versioned.write_version(quality.row_versions(raw), f"{target}/versions")
+    return raw.sparkSession.read.parquet(path)
+
+
+def split_load(raw: DataFrame, target: str) -> tuple[str, str]:
+    """Store the rows of ``raw`` that the load keeps as a snapshot, and the others as a quarantine."""
+    versions = store_versions(raw, target)
+    return _write_split(versions, target)
+
+
+def _write_split(versions: DataFrame, target: str) -> tuple[str, str]:
+    quarantine = versioned.write_version(quality.rejected_versions(versions), f"{target}/quarantine")
+    kept = prepare.drop_incomplete(versions.filter("_versions = 1"))
+    return write_snapshot(prepare.enrich(kept), target), quarantine
 
 
 def run_load(raw: DataFrame, target: str, strict: bool = False) -> LoadResult:
@@ -51,28 +86,35 @@ def run_load(raw: DataFrame, target: str, strict: bool = False) -> LoadResult:
     With ``strict`` the load stops when the key check fails instead of
     dropping conflicting ids.  The snapshot is a new version; nothing is
     changed in place, so rerunning gives a new version with the same rows.
+
+    The raw table is read twice: for the versions of its rows, and for the few
+    rows that any audit of single rows or the declared schema objects to.
     """
     raw = raw.select(*SALES_COLUMNS)
     if strict:
         quality.enforce_primary_key(raw)
-    audit_paths = {name: versioned.write_version(fn(raw), f"{target}/audits/{name}") for name, fn in AUDITS.items()}
-    quarantine = versioned.write_version(quality.load_rejects(raw), f"{target}/quarantine")
-    snapshot = versioned.write_version(prepare.enrich(prepare.clean_sales(raw)), f"{target}/sales")
-    return LoadResult(snapshot, quarantine, audit_paths)
-
-
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ENRICHED_SCHEMA).parquet(path)
+    objections = prepare.incomplete() | quality.rule_breach() | quality.total_mismatch()
+    suspects = raw.filter(objections | conform.offending_column().isNotNull())
+    suspects = raw.sparkSession.read.parquet(versioned.write_version(suspects, f"{target}/suspects"))
+    versions = store_versions(raw, target)
+    ids = versions.groupBy("transactions_id").agg(F.sum("_copies").alias("cnt"))
+    tables = {f"{target}/audits/{name}": audit(suspects) for name, audit in ROW_AUDITS.items()}
+    tables[f"{target}/audits/duplicate_keys"] = ids.filter("transactions_id IS NOT NULL AND cnt > 1")
+    tables[f"{target}/misfits"] = conform.misfit_rows(suspects)
+    paths = versioned.write_versions(tables)
+    snapshot, quarantine = _write_split(versions, target)
+    audits = {name: paths[f"{target}/audits/{name}"] for name in ("duplicate_keys", *ROW_AUDITS)}
+    return LoadResult(snapshot, quarantine, audits, paths[f"{target}/misfits"])
 
 
 def publish_views(spark: SparkSession, snapshot: str) -> None:
     """Store both dashboard tables of ``snapshot`` beside it and publish them as catalog views."""
     sales, beside = read_snapshot(spark, snapshot).select(*SALES_COLUMNS), snapshot.rpartition("/sales/")[0]
-    summary = versioned.write_version(reports.executive_summary(sales), f"{beside}/executive_summary")
-    profiles = versioned.write_version(customers.customer_360(sales), f"{beside}/customer_360")
+    summary, profiles = f"{beside}/executive_summary", f"{beside}/customer_360"
+    paths = versioned.write_versions({summary: reports.executive_summary(sales), profiles: customers.customer_360(sales)})
     # Both tables are complete before either view changes, so a failed run leaves what was published.
-    versioned.point_view(spark, "vw_executive_summary", summary)
-    versioned.point_view(spark, "vw_customer_360", profiles)
+    versioned.point_view(spark, "vw_executive_summary", paths[summary])
+    versioned.point_view(spark, "vw_customer_360", paths[profiles])
 
 
 def load_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -111,17 +153,18 @@ WHERE n.k > 1 OR ({INCOMPLETE})
 
 def run_merge(spark: SparkSession, changes: DataFrame, target: str, start: str | None = None) -> tuple[str, str]:
     """Apply a change feed to the snapshot ``start`` (else the latest); store the new version and its change list."""
-    current = read_snapshot(spark, start) if start else versioned.read_latest(spark, f"{target}/sales", ENRICHED_SCHEMA)
+    current = read_snapshot(spark, start or versioned.version_paths(spark, f"{target}/sales")[-1])
     state = feed.merge_state(current.select(*SALES_COLUMNS), changes)
-    snapshot = versioned.write_version(feed.merged_sales(state), f"{target}/sales")
+    state = spark.read.parquet(versioned.write_version(state, f"{target}/state"))
+    snapshot = write_snapshot(feed.merged_sales(state), target)
     diff = versioned.write_version(feed.snapshot_diff(state), f"{target}/changes")
     return snapshot, diff
 
 
 def _loaded_then_merged(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
     target = warehouse_for(spark, source_dir) + "/" + name
-    loaded = run_load(read_sales(spark, source_dir), target)
-    return run_merge(spark, read_feed(spark, source_dir), target, loaded.snapshot)
+    snapshot, _ = split_load(read_sales(spark, source_dir), target)
+    return run_merge(spark, read_feed(spark, source_dir), target, snapshot)
 
 
 def merge_feed_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -218,21 +261,22 @@ def refresh_summary(spark: SparkSession, target: str, snapshot: str, diff: str)
     )
     # One row per calendar month touched: bounded by the calendar, safe to broadcast.
     touched = F.broadcast(touched)
-    sales = read_snapshot(spark, snapshot).select(*SALES_COLUMNS)
-    recomputed = reports.executive_summary(
-        sales.join(touched, calendar.month_text("sale_date") == touched["month"], "left_semi")
-    )
+    # The snapshot has a folder for each month, so the others are not read.
+    sales = spark.read.schema(STORED_SCHEMA).parquet(snapshot).join(touched, "month", "left_semi")
+    recomputed = reports.executive_summary(sales.select(*SALES_COLUMNS))
     kept = stored.join(touched, "month", "left_anti")
-    return versioned.publish(kept.unionByName(recomputed), summary_table, "vw_executive_summary")
+    path = versioned.write_version(kept.unionByName(recomputed), summary_table)
+    versioned.point_view(spark, "vw_executive_summary", path)
+    return spark.read.parquet(path)
 
 
 def refresh_executive_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly summary after the feed merge, recomputing only the months it changed."""
     target = warehouse_for(spark, source_dir) + "/feed_summary"
-    loaded = run_load(read_sales(spark, source_dir), target)
-    base = read_snapshot(spark, loaded.snapshot).select(*SALES_COLUMNS)
+    loaded, _ = split_load(read_sales(spark, source_dir), target)
+    base = read_snapshot(spark, loaded).select(*SALES_COLUMNS)
     versioned.write_version(reports.executive_summary(base), f"{target}/executive_summary")
-    snapshot, diff = run_merge(spark, read_feed(spark, source_dir), target, loaded.snapshot)
+    snapshot, diff = run_merge(spark, read_feed(spark, source_dir), target, loaded)
     return refresh_summary(spark, target, snapshot, diff)
 
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import conform, feed, prepare, quality
+from tillroll.operators import conform, feed
 from tillroll.plans.exports import PARSED_LINES
-from tillroll.plans.load import LATEST_FEED, LOADED_COLUMNS_SQL, publish_views, read_snapshot
+from tillroll.plans.load import LATEST_FEED, LOADED_COLUMNS_SQL, publish_views, read_snapshot, run_merge, split_load
 from tillroll.plans.reports import COLS11, loaded_sales
 from tillroll.plans.sqltext import CLEAN_SALES, MONTH, r, xs
 from tillroll.schema import SALES_COLUMNS
@@ -38,19 +38,20 @@ def consolidated_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     stored as a new version, and the dashboard views move to it at the end.
     """
     target = warehouse_for(spark, source_dir) + "/consolidated"
-    lines, changes = exports.parse_export_lines(read_export_lines(spark, source_dir)), read_feed(spark, source_dir)
+    # Every line is parsed once: the quarantine and the sales both read the stored result.
+    parsed = exports.parse_export_lines(read_export_lines(spark, source_dir))
+    lines = spark.read.parquet(versioned.write_version(parsed, f"{target}/parsed_lines"))
+    changes = read_feed(spark, source_dir)
     pool = read_sales(spark, source_dir).unionByName(exports.valid_rows(lines).select(*SALES_COLUMNS))
-    fitting = conform.fitting_rows(pool)
-    quarantines = {
-        "line_quarantine": exports.rejected_lines(lines),
-        "schema_quarantine": conform.misfit_rows(pool),
-        "feed_quarantine": conform.misfit_rows(changes),
-        "quarantine": quality.load_rejects(fitting),
-    }
-    for name, rows in quarantines.items():
-        versioned.write_version(rows, f"{target}/{name}")
-    state = feed.merge_state(prepare.clean_sales(fitting), conform.fitting_rows(changes))
-    snapshot = versioned.write_version(feed.merged_sales(state), f"{target}/sales")
+    versioned.write_versions(
+        {
+            f"{target}/line_quarantine": exports.rejected_lines(lines),
+            f"{target}/schema_quarantine": conform.misfit_rows(pool),
+            f"{target}/feed_quarantine": conform.misfit_rows(changes),
+        }
+    )
+    loaded, _ = split_load(conform.fitting_rows(pool), target)
+    snapshot, _ = run_merge(spark, conform.fitting_rows(changes), target, loaded)
     publish_views(spark, snapshot)
     return read_snapshot(spark, snapshot)
 

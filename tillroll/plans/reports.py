@@ -630,10 +630,22 @@ def approx_top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.approx_top_customers(loaded_sales(spark, source_dir))
 
 
+def published(table: DataFrame, source_dir: str, name: str) -> DataFrame:
+    """Store the dashboard ``table``, and let the view ``vw_<name>`` show it unless that already follows a snapshot.
+
+    Loads and merges move the view to their new snapshot.  A report over the raw
+    table must not take it back to the state before a merge.
+    """
+    spark, root = table.sparkSession, warehouse_for(table.sparkSession, source_dir)
+    path, shown = versioned.write_version(table, f"{root}/{name}"), versioned.shown_path(spark, f"vw_{name}") or ""
+    if not shown.startswith(f"{root}/") or shown.startswith(f"{root}/{name}/"):
+        versioned.point_view(spark, f"vw_{name}", path)
+    return spark.read.parquet(path)
+
+
 def executive_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month and category: orders, units, revenue, profit, mean margin and distinct customers."""
-    summary = reports.executive_summary(loaded_sales(spark, source_dir))
-    return versioned.publish(summary, warehouse_for(spark, source_dir) + "/executive_summary", "vw_executive_summary")
+    return published(reports.executive_summary(loaded_sales(spark, source_dir)), source_dir, "executive_summary")
 
 
 EXECUTIVE_SUMMARY_BODY = f"""
@@ -664,8 +676,7 @@ def revenue_change_points(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer, gender and age group: orders, value, dates, categories and days since last purchase."""
-    table = customers.customer_360(loaded_sales(spark, source_dir))
-    return versioned.publish(table, warehouse_for(spark, source_dir) + "/customer_360", "vw_customer_360")
+    return published(customers.customer_360(loaded_sales(spark, source_dir)), source_dir, "customer_360")
 
 
 CUSTOMER_360_BODY = f"""

@@ -65,7 +65,6 @@ def run_report_suite(spark: SparkSession, snapshot: str, target: str, concurrenc
 
     with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
         written = list(pool.map(write, REPORTS.items()))
-    publish_views(spark, snapshot)
     return spark.createDataFrame(written, SUITE_SCHEMA)
 
 
@@ -73,6 +72,9 @@ def business_report_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the raw table (audits and quarantine included), then run and store every report."""
     target = warehouse_for(spark, source_dir) + "/suite"
     loaded = run_load(read_sales(spark, source_dir), target)
+    shown = versioned.shown_path(spark, "vw_executive_summary") or ""
+    if not shown.startswith(warehouse_for(spark, source_dir) + "/"):  # else they follow a load or merge of this source
+        publish_views(spark, loaded.snapshot)
     audits = [(f"audit:{name}", path, spark.read.parquet(path).count()) for name, path in loaded.audits.items()]
     listing = run_report_suite(spark, loaded.snapshot, target + "/reports")
     return spark.createDataFrame(audits, SUITE_SCHEMA).unionByName(listing)

@@ -1,15 +1,18 @@
 """Versioned Parquet tables: every write is a new, complete version.
 
-A table is a folder of ``v=NNNNNN-<writer>`` sub-folders.  Each writer has a
-folder of its own, so writers at the same time never mix their files; if they
-take the same number, the one whose name sorts last is the current version.  A
+A table is a folder of ``v=NNNNNN-<time>-<writer>`` sub-folders.  Each writer
+has a folder of its own, so writers at the same time never mix their files; if
+they take the same number, the one that started last is the current version.  A
 version is visible once Spark's commit has written its ``_SUCCESS`` marker, so
 readers never see a half-written table, and older versions stay readable.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,26 +47,31 @@ def read_latest(spark: SparkSession, table: str, schema=None) -> DataFrame:
     return reader.parquet(found[-1])
 
 
-def write_version(df: DataFrame, table: str) -> str:
-    """Write ``df`` as the next version of ``table`` and return its path."""
+def write_version(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as the next version of ``table``, in folders per value of ``partition_by``, and return its path."""
     found = version_paths(df.sparkSession, table)
     number = version_number(found[-1]) + 1 if found else 1
-    path = f"{table.rstrip('/')}/{_PREFIX}{number:06d}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
+    path = f"{table.rstrip('/')}/{_PREFIX}{number:06d}-{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path, partitionBy=list(partition_by) or None)
     return path
 
 
+def write_versions(tables: Mapping[str, DataFrame]) -> dict[str, str]:
+    """Write each table, by its folder, as its next version; all are submitted at once, so that none leaves executors idle."""
+    with ThreadPoolExecutor(max(1, len(tables))) as pool:
+        return dict(zip(tables, pool.map(lambda table: write_version(tables[table], table), tables), strict=True))
+
+
 def point_view(spark: SparkSession, view: str, path: str) -> None:
     """Let the catalog's ``view`` show the table version at ``path``."""
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
 
 
-def publish(df: DataFrame, table: str, view: str) -> DataFrame:
-    """Store ``df`` as a new version of ``table``, point the catalog's ``view`` to it and return its rows.
-
-    The view belongs to the catalog, so other sessions read it too.  It changes
-    only when the new version is complete.
-    """
-    spark, path = df.sparkSession, write_version(df, table)
-    point_view(spark, view, path)
-    return spark.read.parquet(path)
+def shown_path(spark: SparkSession, view: str) -> str | None:
+    """Path of the table version that the catalog's ``view`` shows, if there is one."""
+    if not spark.catalog.tableExists(view):
+        return None
+    found = spark.sql(f"DESCRIBE TABLE EXTENDED {view}").filter("col_name = 'View Text'").first()
+    path = found["data_type"].partition("parquet.`")[2].rstrip("`") if found else ""
+    fs, hpath, _ = _fs(spark, path) if path else (None, None, None)
+    return path if path and fs.exists(hpath) else None
