@@ -58,6 +58,18 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     assert similarity_classes(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_texts_without_ids_are_read_once_each(spark):
+    rng = random.Random(5)
+    base = [f"w{rng.randrange(5000)}" for _ in range(100)]
+    texts = {changed(rng, base, 1) for _ in range(60)} | {" ".join(f"v{i}x{k}" for k in range(9)) for i in range(60)}
+    docs = spark.createDataFrame([(None, text) for text in texts], "doc_id bigint, text string")
+    dealt = chosen_path.first_buckets(docs, 0.8, 0.9)
+    wanted = dealt.selectExpr("text_key", "1L AS copies", "document")
+    assert chosen_path.with_runs(docs, wanted).count() == chosen_path.with_runs(docs, wanted).distinct().count() == len(texts)
+    links = sorted(r.n_links for r in similarity_classes(docs).collect())
+    assert links == sorted(n for _, n in expected(dict(enumerate(texts))).values())
+
+
 def test_words_of_all_scripts_are_told_apart():
     # Made-up words of Georgian, Amharic and Vietnamese letters, and words before quotes and wide spaces.
     words = ["".join(chr(0x10D0 + (7 * i + k * k) % 33) for k in range(5)) + str(i) + "ა" for i in range(40)]

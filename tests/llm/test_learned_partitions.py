@@ -35,3 +35,10 @@ def test_odd_vectors_take_no_part_and_small_tables_are_searched_whole(spark):
     got = nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 0).collect()
     assert [(r.query_id, r["rank"], r.vec_id, r.score) for r in sorted(got)] == [(0, 1, 1, 1.0), (0, 2, 2, 1.0)]
     assert nearest_neighbours(spark.createDataFrame([], SCHEMA), F.col("vec_id") == 0).count() == 0
+
+
+def test_repeated_rows_count_once(spark):
+    rows = [(i, [float(i), 1.0], None) for i in range(30)] * 2 + [(0, [0.0, 1.0], None)] * 5 + [(40, [9.0, 9.0], None), (40, [50.0, 9.0], None)]
+    got = nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.col("vec_id").isin(0, 40)).collect()
+    found = {q: [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == q] for q in (0, 40)}
+    assert found == {0: list(range(1, 11)), 40: [9, 8, 10, 7, 11, 6, 12, 5, 13, 4]}

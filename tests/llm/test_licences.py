@@ -41,3 +41,24 @@ def test_wrapped_notices_are_named(spark, width):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     found = {(r.doc_id, r.paragraph): r.licence for r in scan_licences(docs, fit(PROSE)).collect()}
     assert found[0, 2] == "MIT" and found[1, 2] == "BSD"
+
+
+def test_neighbouring_families_and_mere_mentions_are_told_apart(spark):
+    # The sentences are made up for the test.
+    expected = {
+        "GNU Affero General Public License, version 3": "AGPL",
+        "CC BY-NC-SA 4.0": "CC-BY-NC-SA",
+        "CC BY-ND 4.0": "CC-BY-ND",
+        "Eclipse Public License, version 2.0": "EPL-2.0",
+        "Boost Software License, Version 1.0": "BSL-1.0",
+        "This tool is available under the terms of the GNU Lesser General Public License, version 3.": "LGPL",
+        "Licensed under the BSD license.": "BSD",
+        "This file is licensed under the Quarry Works License.": "unknown",
+        "not licensed under the terms of the MIT license": None,
+        "It isn't released under the Apache License, Version 2.0.": None,
+        "The driver lost his license after the accident.": None,
+        "She applied for a licence to sell flowers at the market.": None,
+    }
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id bigint, text string")
+    found = {r.doc_id: r.licence for r in scan_licences(docs, fit(PROSE)).collect()}
+    assert {text: found.get(i) for i, text in enumerate(expected)} == expected

@@ -16,7 +16,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
@@ -90,10 +90,15 @@ def set_keys(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.add.reduceat(mixed(values * _ODD), first).view(np.int64) if len(first) else np.zeros(0, np.int64)
 
 
+def document_key() -> Column:
+    """Tells rows apart by id and text, so that rows without ids don't all look the same."""
+    return F.xxhash64(F.col("doc_id").cast("bigint"), "text")
+
+
 def first_buckets(docs: DataFrame, similarity: float, recall: float) -> DataFrame:
     """``doc_id``, the ``text_key`` of its set of runs, and its ``paths`` into the first buckets of all repetitions.
 
-    A text without words has neither.
+    A text without words has neither.  ``document`` is a hash of id and text.
     """
 
     roots = [(r, f) for r in range(repetitions(similarity, recall)) for f in sampled_functions(r, similarity).tolist()]
@@ -102,7 +107,7 @@ def first_buckets(docs: DataFrame, similarity: float, recall: float) -> DataFram
         for batch in batches:
             at = 0
             for texts in blocks(batch["text"]):
-                ids = batch["doc_id"].slice(at, len(texts))
+                ids, documents = (batch[c].slice(at, len(texts)) for c in ("doc_id", "document"))
                 at += len(texts)
                 values, bounds = word_runs(texts)
                 filled = np.diff(bounds) > 0
@@ -116,11 +121,11 @@ def first_buckets(docs: DataFrame, similarity: float, recall: float) -> DataFram
                 listed = pa.ListArray.from_arrays(
                     pa.array(np.arange(len(first) + 1) * len(roots), pa.int32()), pa.array(paths.ravel())
                 )
-                found = [ids, pc.take(pa.array(keys), absent), pc.take(listed, absent)]
-                yield pa.RecordBatch.from_arrays(found, ["doc_id", "text_key", "paths"])
+                found = [ids, documents, pc.take(pa.array(keys), absent), pc.take(listed, absent)]
+                yield pa.RecordBatch.from_arrays(found, ["doc_id", "document", "text_key", "paths"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        deal, "doc_id bigint, text_key bigint, paths array<bigint>"
+    return docs.select(F.col("doc_id").cast("bigint"), document_key().alias("document"), "text").mapInArrow(
+        deal, "doc_id bigint, document bigint, text_key bigint, paths array<bigint>"
     )
 
 
@@ -155,7 +160,7 @@ def with_runs(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 chosen = part.select(["text_key", "copies"]).take(pa.array(right))
                 yield pa.RecordBatch.from_arrays([*chosen.columns, pa.array(runs, pa.binary())], ["text_key", "copies", "runs"])
 
-    named = docs.select(F.xxhash64(F.col("doc_id").cast("bigint")).alias("document"), "text").join(wanted, "document")
+    named = docs.select(document_key().alias("document"), "text").join(wanted, "document")
     return named.select("text_key", "copies", "text").mapInArrow(gather, "text_key bigint, copies bigint, runs binary")
 
 
@@ -272,14 +277,18 @@ def similarity_classes(docs: DataFrame, similarity: float = 0.8, recall: float =
     ensure_checkpoint_dir(docs.sparkSession)
     dealt = first_buckets(docs, similarity, recall).checkpoint()
     known = dealt.filter("text_key is not null")
-    texts = known.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.min("paths").alias("paths"))
+    texts = known.groupBy("text_key").agg(
+        F.min("doc_id").alias("doc_id"),
+        F.min("document").alias("document"),
+        F.count("*").alias("copies"),
+        F.min("paths").alias("paths"),
+    )
     texts = texts.checkpoint()
     level = texts.select(F.explode("paths").alias("path"), "text_key")
     meeting = level.join(level.groupBy("path").count().filter("count > 1"), "path").checkpoint()
     promising = agreeing_twice(meeting).checkpoint()
     meeting = meeting.join(promising, "text_key", "leftsemi")
-    wanted = texts.join(promising, "text_key", "leftsemi")
-    wanted = wanted.select("text_key", "copies", F.xxhash64("doc_id").alias("document"))
+    wanted = texts.join(promising, "text_key", "leftsemi").select("text_key", "copies", "document")
     sets = with_runs(docs, wanted).checkpoint()
 
     leaves = meeting.filter(F.col("count") <= BLOCK).select("path", "text_key")

@@ -143,12 +143,14 @@ def nearest_neighbours(
     ``score`` is the exact Euclidean distance; equal ones are ranked by
     ``vec_id``.  Vectors that are null, zero, of another length than most in the
     sample, or hold null or non-finite components take no part, and neither do
-    rows without an id.  The router is fitted on ``sample`` vectors drawn by a
+    rows without an id.  Rows with the same id count as one, with the least of
+    their vectors.  The router is fitted on ``sample`` vectors drawn by a
     hash of their id; all rows are indexed.  Large parts are searched in cells
     of bounded size, so a vector that occurs very often does no harm.
     """
     rows = rows.filter(usable(F.col(vector)) & F.col("vec_id").isNotNull())
     rows = rows.select(F.col("vec_id").cast("bigint"), F.col(vector).alias("vector"), is_query.alias("is_query"))
+    rows = rows.groupBy("vec_id").agg(F.min("vector").alias("vector"), F.max("is_query").alias("is_query"))
     drawn = draw(rows.select("vec_id", "vector"), sample, "vec_id").toArrow()["vector"].combine_chunks()
     dims = pc.mode(pc.list_value_length(drawn))[0]["mode"].as_py() if len(drawn) else 0
     rows = rows.filter(F.size("vector") == dims)

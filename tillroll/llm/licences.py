@@ -1,10 +1,10 @@
 """Licence notices in texts, found by a classifier of lines and runs of lines.
 
 A logistic regression over hashed words and word pairs tells licence families
-apart and from other prose.  It learns from variants of known notices and from
-paragraphs of the corpus.  A prediction holds only if a notice of that family
-shares enough words with the paragraph; otherwise, or if no family is likely
-enough, the licence is unknown.
+apart and from other prose.  It learns from variants of known notices, from
+paragraphs of the corpus and from sentences that only mention a licence.  A
+prediction holds only if the paragraph has enough words of a notice of that
+family and every name in it; otherwise the licence is unknown.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.drawing import draw
-from tillroll.llm.licence_notices import NOTICES
+from tillroll.llm.licence_notices import MENTIONS, NAMES, NOTICES
 from tillroll.llm.units import blocks, cut_units
 
 BUCKETS = 1 << 16
@@ -34,6 +34,15 @@ UNNAMED = [
     "Released under the {} license agreement.",
     "Use is subject to the {} licence terms.",
 ]
+GRANTED = regex.compile(
+    r"licen[cs]ed|released|available|distributed|governed|dedicated|published|subject to|terms of|permi|rights reserved|redistribut"
+    r"|^\W*(?:\w+\W+){0,4}licen[cs]e\W*$",
+    regex.IGNORECASE,
+)
+DENIED = regex.compile(
+    r"(?:\b(?:not|never|no longer|neither)|n['’]t)\s+(?:\w+\s+){0,2}(?:licen[cs]ed|released|available|distributed|covered|under)\b",
+    regex.IGNORECASE,
+)
 
 
 def paragraph_features(paragraphs: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -97,6 +106,8 @@ def fit(prose: list[str], each: int = 60, epochs: int = 60) -> LicenceModel:
     rng = np.random.default_rng(13)
     names = [OTHER, UNKNOWN, *NOTICES]
     texts, families = variants(rng, each)
+    known = ["".join(rng.choice(list("abcdefghiklmnoprstuvw"), 6)) for _ in range(each)] + ["MIT", "GNU", "Apache", "BSD"]
+    prose = prose + [mention.format(name) for mention in MENTIONS for name in rng.choice(known, 8)]
     texts, labels = texts + prose, np.array([names.index(f) for f in families] + [0] * len(prose))
     model = LicenceModel(names, np.zeros((len(names), BUCKETS)), np.zeros(len(names)))
     buckets, text, _ = paragraph_features(pa.array(texts, pa.string()))
@@ -132,12 +143,29 @@ def word_set(text: str) -> set[str]:
 
 _NOTICE_WORDS = {family: [word_set(n) for n in notices] for family, notices in NOTICES.items()}
 _MOST_WORDS = max(len(n.split()) for notices in NOTICES.values() for n in notices)
+_CANDIDATES = 4
 
 
-def template_share(paragraph: str, family: str) -> float:
-    """Largest share of a notice's words that the paragraph has."""
-    words = word_set(paragraph)
-    return max((len(words & notice) / len(notice) for notice in _NOTICE_WORDS.get(family, [])), default=0.0)
+def template_share(words: set[str], family: str) -> tuple[int, float]:
+    """How many names and which share of its words the ``words`` have of the notice of ``family`` that suits them best.
+
+    A notice whose names are not all there doesn't count.
+    """
+    fitting = [notice for notice in _NOTICE_WORDS[family] if notice & NAMES <= words]
+    return max(((len(notice & NAMES), len(words & notice) / len(notice)) for notice in fitting), default=(0, 0.0))
+
+
+def confirmed(paragraph: str, chance: np.ndarray, families: list[str], least_share: float) -> tuple[str, float]:
+    """The family among the likeliest ones with a notice like ``paragraph``, and the share of its words there.
+
+    More names decide first, as the name of one licence may be part of another's, and then the likelihood.
+    """
+    words, found = word_set(paragraph), []
+    for i in np.argsort(-chance, kind="stable")[:_CANDIDATES].tolist():
+        names, share = template_share(words, families[i])
+        if share >= least_share:
+            found.append((names, chance[i], families[i], share))
+    return max(found)[2:] if found else (UNKNOWN, 0.0)
 
 
 def line_runs(lines: pa.StringArray, owner: np.ndarray, model: LicenceModel) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -180,13 +208,15 @@ def train(docs: DataFrame, most_paragraphs: int = 4000) -> LicenceModel:
     return fit([r.line for r in lines.orderBy(F.xxhash64("line")).limit(most_paragraphs).collect()])
 
 
-def scan_licences(docs: DataFrame, model: LicenceModel, least: float = 0.5, least_share: float = 0.6) -> DataFrame:
+def scan_licences(docs: DataFrame, model: LicenceModel, least_share: float = 0.6) -> DataFrame:
     """Licence notices in all lines of ``docs``, one row each; a notice may be wrapped over several lines.
 
     Returns ``doc_id``, ``paragraph`` (the number of its first line, from 0), ``licence``,
     ``probability`` that it is a notice, ``template_share`` and the ``notice``
-    itself.  ``licence`` is ``unknown`` if no family reaches ``least`` or the
-    likeliest one's notices share under ``least_share`` of their words.
+    itself.  ``licence`` is ``unknown`` if the paragraph grants something but has
+    under ``least_share`` of the words, or not all names, of the notices of the
+    likeliest families; ``template_share`` is then 0.  Sentences that deny a
+    licence or only mention one are no notices.
     Documents without notices, among them null and empty texts, give no rows;
     repeated rows are reported as often as they occur.
     """
@@ -202,14 +232,15 @@ def scan_licences(docs: DataFrame, model: LicenceModel, least: float = 0.5, leas
                 found = []
                 for length, first, chance in line_runs(paragraphs, owner, model):
                     for k in np.flatnonzero(chance[:, 0] < 0.5).tolist():
-                        i, best = int(first[k]), 2 + int(chance[k, 2:].argmax())
+                        i = int(first[k])
                         notice = "\n".join(paragraphs.slice(i, length).to_pylist())
-                        share = template_share(notice, model.families[best])
-                        sure = chance[k, best] >= least * (1 - chance[k, 0]) and share >= least_share
-                        if sure or length == 1:
+                        if DENIED.search(notice):
+                            continue
+                        licence, share = confirmed(notice, chance[k, 2:], model.families[2:], least_share)
+                        sure = licence != UNKNOWN
+                        if sure or length == 1 and GRANTED.search(notice):
                             # A line that is a notice by itself comes first, then what has most of one.
                             order = (not sure, length > 1 or share < 0.8, -share, length, i)
-                            licence = model.families[best] if sure else UNKNOWN
                             found.append((order, licence, float(1 - chance[k, 0]), share, notice))
                 rows, taken = [], np.zeros(len(paragraphs), bool)
                 for (*_, length, i), *values in sorted(found):
