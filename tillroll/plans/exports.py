@@ -38,7 +38,7 @@ def load_sales_from_exports(spark: SparkSession, source_dir: str) -> DataFrame:
     target = warehouse_for(spark, source_dir) + "/exports_load"
     parsed = exports.parse_export_lines(read_export_lines(spark, source_dir))
     versioned.write_version(exports.rejected_lines(parsed), f"{target}/line_rejects")
-    snapshot, _ = split_load(exports.valid_rows(parsed).select(*SALES_COLUMNS), target)
+    snapshot = split_load(exports.valid_rows(parsed).select(*SALES_COLUMNS), target)
     return read_snapshot(spark, snapshot)
 
 

@@ -49,35 +49,35 @@ class LoadResult:
     misfits: str
 
 
-def write_snapshot(sales: DataFrame, target: str) -> str:
-    """Store enriched ``sales`` as the next snapshot, with one folder a month so that reports of a month read no other.
+def write_snapshot(sales: DataFrame, target: str, beside: dict[str, DataFrame]) -> list[str]:
+    """Store enriched ``sales`` as the next snapshot and the tables ``beside`` it, by name; return all paths.
 
-    Rows are dealt to files of even size: a busy month gets several and quiet ones few.
+    The snapshot has one folder a month, so that reports of a month read no
+    other.  Rows are dealt to files of even size: a busy month gets several and
+    quiet ones few.
     """
     by_month = sales.withColumn("month", calendar.month_text()).hint("rebalance", "month")
-    return versioned.write_version(by_month, f"{target}/sales", ["month"])
+    tables = {f"{target}/{name}": table for name, table in {"sales": by_month, **beside}.items()}
+    return versioned.write_versions(tables, {f"{target}/sales": ["month"]})
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORED_SCHEMA).parquet(path).drop("month")
 
 
-def store_versions(raw: DataFrame, target: str) -> DataFrame:
-    """Find the distinct rows and the versions of each id, which all later steps of a load need, and store them once."""
-    path = versioned.write_version(quality.row_versions(raw), f"{target}/versions")
-    return raw.sparkSession.read.parquet(path)
-
+def write_split(versions: DataFrame, target: str, beside: dict[str, DataFrame] | None = None) -> list[str]:
+    """Store the rows that the load keeps of ``versions`` as a snapshot and the others as a quarantine."""
+    kept = prepare.enrich(prepare.drop_incomplete(versions.filter("_versions = 1")))
+    return write_snapshot(kept, target, {"quarantine": quality.rejected_versions(versions), **(beside or {})})
 
-def split_load(raw: DataFrame, target: str) -> tuple[str, str]:
-    """Store the rows of ``raw`` that the load keeps as a snapshot, and the others as a quarantine."""
-    versions = store_versions(raw, target)
-    return _write_split(versions, target)
 
+def split_load(raw: DataFrame, target: str) -> str:
+    """De-duplicate, clean and enrich ``raw`` without audits; store its snapshot and quarantine and return the snapshot.
 
-def _write_split(versions: DataFrame, target: str) -> tuple[str, str]:
-    quarantine = versioned.write_version(quality.rejected_versions(versions), f"{target}/quarantine")
-    kept = prepare.drop_incomplete(versions.filter("_versions = 1"))
-    return write_snapshot(prepare.enrich(kept), target), quarantine
+    The versions of each id are found and stored once, and both are read from there.
+    """
+    path = versioned.write_version(quality.row_versions(raw), f"{target}/versions")
+    return write_split(raw.sparkSession.read.parquet(path), target)[0]
 
 
 def run_load(raw: DataFrame, target: str, strict: bool = False) -> LoadResult:
@@ -94,27 +94,26 @@ def run_load(raw: DataFrame, target: str, strict: bool = False) -> LoadResult:
     if strict:
         quality.enforce_primary_key(raw)
     objections = prepare.incomplete() | quality.rule_breach() | quality.total_mismatch()
-    suspects = raw.filter(objections | conform.offending_column().isNotNull())
-    suspects = raw.sparkSession.read.parquet(versioned.write_version(suspects, f"{target}/suspects"))
-    versions = store_versions(raw, target)
+    found = {"suspects": raw.filter(objections | conform.offending_column().isNotNull()), "versions": quality.row_versions(raw)}
+    stored = versioned.write_versions({f"{target}/{name}": rows for name, rows in found.items()})
+    suspects, versions = (raw.sparkSession.read.parquet(path) for path in stored)
     ids = versions.groupBy("transactions_id").agg(F.sum("_copies").alias("cnt"))
-    tables = {f"{target}/audits/{name}": audit(suspects) for name, audit in ROW_AUDITS.items()}
-    tables[f"{target}/audits/duplicate_keys"] = ids.filter("transactions_id IS NOT NULL AND cnt > 1")
-    tables[f"{target}/misfits"] = conform.misfit_rows(suspects)
-    paths = versioned.write_versions(tables)
-    snapshot, quarantine = _write_split(versions, target)
-    audits = {name: paths[f"{target}/audits/{name}"] for name in ("duplicate_keys", *ROW_AUDITS)}
-    return LoadResult(snapshot, quarantine, audits, paths[f"{target}/misfits"])
+    audits = {"duplicate_keys": ids.filter("transactions_id IS NOT NULL AND cnt > 1")}
+    audits |= {name: audit(suspects) for name, audit in ROW_AUDITS.items()}
+    tables = {f"audits/{name}": rows for name, rows in audits.items()}
+    snapshot, quarantine, misfits, *paths = write_split(versions, target, {"misfits": conform.misfit_rows(suspects), **tables})
+    return LoadResult(snapshot, quarantine, dict(zip(audits, paths, strict=True)), misfits)
 
 
 def publish_views(spark: SparkSession, snapshot: str) -> None:
     """Store both dashboard tables of ``snapshot`` beside it and publish them as catalog views."""
     sales, beside = read_snapshot(spark, snapshot).select(*SALES_COLUMNS), snapshot.rpartition("/sales/")[0]
     summary, profiles = f"{beside}/executive_summary", f"{beside}/customer_360"
-    paths = versioned.write_versions({summary: reports.executive_summary(sales), profiles: customers.customer_360(sales)})
+    tables = {summary: reports.executive_summary(sales), profiles: customers.customer_360(sales)}
+    summary_path, profiles_path = versioned.write_versions(tables)
     # Both tables are complete before either view changes, so a failed run leaves what was published.
-    versioned.point_view(spark, "vw_executive_summary", paths[summary])
-    versioned.point_view(spark, "vw_customer_360", paths[profiles])
+    versioned.point_view(spark, "vw_executive_summary", summary_path)
+    versioned.point_view(spark, "vw_customer_360", profiles_path)
 
 
 def load_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -156,14 +155,13 @@ def run_merge(spark: SparkSession, changes: DataFrame, target: str, start: str |
     current = read_snapshot(spark, start or versioned.version_paths(spark, f"{target}/sales")[-1])
     state = feed.merge_state(current.select(*SALES_COLUMNS), changes)
     state = spark.read.parquet(versioned.write_version(state, f"{target}/state"))
-    snapshot = write_snapshot(feed.merged_sales(state), target)
-    diff = versioned.write_version(feed.snapshot_diff(state), f"{target}/changes")
+    snapshot, diff = write_snapshot(feed.merged_sales(state), target, {"changes": feed.snapshot_diff(state)})
     return snapshot, diff
 
 
 def _loaded_then_merged(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
     target = warehouse_for(spark, source_dir) + "/" + name
-    snapshot, _ = split_load(read_sales(spark, source_dir), target)
+    snapshot = split_load(read_sales(spark, source_dir), target)
     return run_merge(spark, read_feed(spark, source_dir), target, snapshot)
 
 
@@ -273,7 +271,7 @@ def refresh_summary(spark: SparkSession, target: str, snapshot: str, diff: str)
 def refresh_executive_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly summary after the feed merge, recomputing only the months it changed."""
     target = warehouse_for(spark, source_dir) + "/feed_summary"
-    loaded, _ = split_load(read_sales(spark, source_dir), target)
+    loaded = split_load(read_sales(spark, source_dir), target)
     base = read_snapshot(spark, loaded).select(*SALES_COLUMNS)
     versioned.write_version(reports.executive_summary(base), f"{target}/executive_summary")
     snapshot, diff = run_merge(spark, read_feed(spark, source_dir), target, loaded)

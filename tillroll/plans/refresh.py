@@ -50,7 +50,7 @@ def consolidated_sales(spark: SparkSession, source_dir: str) -> DataFrame:
             f"{target}/feed_quarantine": conform.misfit_rows(changes),
         }
     )
-    loaded, _ = split_load(conform.fitting_rows(pool), target)
+    loaded = split_load(conform.fitting_rows(pool), target)
     snapshot, _ = run_merge(spark, conform.fitting_rows(changes), target, loaded)
     publish_views(spark, snapshot)
     return read_snapshot(spark, snapshot)

@@ -56,10 +56,14 @@ def write_version(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -
     return path
 
 
-def write_versions(tables: Mapping[str, DataFrame]) -> dict[str, str]:
-    """Write each table, by its folder, as its next version; all are submitted at once, so that none leaves executors idle."""
+def write_versions(tables: Mapping[str, DataFrame], partition_by: Mapping[str, Sequence[str]] | None = None) -> list[str]:
+    """Write each table, by its folder, as its next version, with some partitioned; return the paths.
+
+    All are submitted at once, so that small ones don't leave executors idle.
+    """
+    parts = partition_by or {}
     with ThreadPoolExecutor(max(1, len(tables))) as pool:
-        return dict(zip(tables, pool.map(lambda table: write_version(tables[table], table), tables), strict=True))
+        return list(pool.map(lambda table: write_version(tables[table], table, parts.get(table, ())), tables))
 
 
 def point_view(spark: SparkSession, view: str, path: str) -> None:
