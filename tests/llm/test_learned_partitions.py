@@ -1,8 +1,10 @@
 """Neighbours found by learned partitions against a search of all rows."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from tillroll.llm import learned_partitions
 from tillroll.llm.learned_partitions import nearest_neighbours
 
 SCHEMA = "vec_id bigint, embedding array<float>, part string"
@@ -13,7 +15,10 @@ def brute(vectors, query, k):
     return sorted(apart, key=lambda i: (apart[i], i))[:k]
 
 
-def test_recall_over_clustered_vectors(spark):
+@pytest.mark.parametrize("part_size, most_parts", [(2000, 200), (250, 10)])  # one level of parts, and two
+def test_recall_over_clustered_vectors(spark, monkeypatch, part_size, most_parts):
+    monkeypatch.setattr(learned_partitions, "PART_SIZE", part_size)
+    monkeypatch.setattr(learned_partitions, "MOST_PARTS", most_parts)
     rng = np.random.default_rng(1)
     centres = rng.normal(0, 1, (60, 16))
     vectors = {i: (centres[i % 60] + rng.normal(0, 0.4, 16)).astype(np.float32).astype(float) for i in range(12_000)}

@@ -4,11 +4,14 @@ A sample of the vectors gives a graph of near neighbours, which is cut into
 parts of equal size that keep neighbours together.  A small network learns to
 tell the part of any vector.  Every vector is indexed under its likeliest part,
 and a query is compared exactly with all vectors of its several likeliest ones.
+In large tables each part is cut again in the same way, so parts keep their size.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+import pickle
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +20,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.drawing import draw
+from tillroll.session import ensure_checkpoint_dir
 
 PART_SIZE = 2000
-MOST_PARTS = 256
+MOST_PARTS = 200
 CELL_ROWS = 20_000
 
 
@@ -42,6 +46,28 @@ class Router:
         return np.argsort(-self.layers(vectors)[2], axis=1, kind="stable")
 
 
+@dataclass
+class Routes:
+    """The router of the whole table and, for large tables, one inside each of its parts."""
+
+    top: Router
+    inner: dict[int, Router] = field(default_factory=dict)
+
+    def parts(self, vectors: np.ndarray) -> list[np.ndarray]:
+        """The parts to search for each vector; the first is its own."""
+        tops = self.top.ranked(vectors)[:, : self.top.probes]
+        if not self.inner:
+            return list(tops.astype(np.int32))
+        found = [[] for _ in vectors]
+        for column in tops.T:
+            for part in np.unique(column).tolist():
+                rows, router = np.flatnonzero(column == part), self.inner.get(part)
+                inside = router.ranked(vectors[rows])[:, : router.probes] if router else np.zeros((len(rows), 1), int)
+                for row, some in zip(rows.tolist(), part * MOST_PARTS + inside, strict=True):
+                    found[row].append(some)
+        return [np.concatenate(some).astype(np.int32) for some in found]
+
+
 def neighbour_graph(vectors: np.ndarray, k: int) -> np.ndarray:
     """The ``k`` nearest other rows of each row."""
     squares, found = np.square(vectors).sum(1), []
@@ -119,7 +145,7 @@ def nearest_in_cell(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     rows = rows.sort_by("vec_id")
     ids, vectors = rows["vec_id"].to_numpy(), matrix(rows["vector"])
     squares, found = np.square(vectors).sum(1), []
-    wanted, points = queries["vec_id"].to_numpy(), matrix(queries["vector"])
+    wanted, points = queries["query_id"].to_numpy(), matrix(queries["point"])
     for at in range(0, len(wanted), 64):
         rough = squares - 2 * points[at : at + 64] @ vectors.T
         for query, point, apart in zip(wanted[at : at + 64], points[at : at + 64], rough, strict=True):
@@ -135,6 +161,24 @@ def nearest_in_cell(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     return pa.table(dict(zip(("query_id", "vec_id", "score"), columns, strict=True)))
 
 
+def fit_inside(rows: DataFrame, top: Router, parts: int, sample: int) -> dict[int, Router]:
+    """A router into ``parts`` for every part of ``top``, each fitted in a task of its own on up to ``sample`` vectors."""
+
+    @F.arrow_udf("int")
+    def own_part(vectors: pa.Array) -> pa.Array:
+        return pa.array(top.ranked(matrix(vectors))[:, 0], pa.int32())
+
+    def learn(drawn: pa.Table) -> pa.Table:
+        router = fit(matrix(drawn["vector"]), parts)
+        return pa.table({"part": drawn["part"][:1].cast(pa.int32()), "router": pa.array([pickle.dumps(router)], pa.binary())})
+
+    drawn_first = Window.partitionBy("part").orderBy(F.xxhash64("vec_id"), "vec_id")
+    drawn = rows.select("vec_id", "vector", own_part("vector").alias("part"))
+    drawn = drawn.withColumn("place", F.row_number().over(drawn_first)).filter(F.col("place") <= sample).drop("place")
+    learned = drawn.groupBy("part").applyInArrow(learn, "part int, router binary").collect()
+    return {part: pickle.loads(router) for part, router in learned}
+
+
 def nearest_neighbours(
     rows: DataFrame, is_query: Column, k: int = 10, sample: int = 8192, vector: str = "embedding"
 ) -> DataFrame:
@@ -145,36 +189,45 @@ def nearest_neighbours(
     sample, or hold null or non-finite components take no part, and neither do
     rows without an id.  Rows with the same id count as one, with the least of
     their vectors.  The router is fitted on ``sample`` vectors drawn by a
-    hash of their id; all rows are indexed.  Large parts are searched in cells
-    of bounded size, so a vector that occurs very often does no harm.
+    hash of their id; all rows are indexed.  With more than ``MOST_PARTS`` parts
+    of ``PART_SIZE`` vectors, each part gets a router of its own, fitted alike.
+    Large parts are searched in cells of bounded size, so a vector that occurs
+    very often does no harm.
     """
+    ensure_checkpoint_dir(rows.sparkSession)
     rows = rows.filter(usable(F.col(vector)) & F.col("vec_id").isNotNull())
     rows = rows.select(F.col("vec_id").cast("bigint"), F.col(vector).alias("vector"), is_query.alias("is_query"))
     rows = rows.groupBy("vec_id").agg(F.min("vector").alias("vector"), F.max("is_query").alias("is_query"))
+    rows = rows.checkpoint()
     drawn = draw(rows.select("vec_id", "vector"), sample, "vec_id").toArrow()["vector"].combine_chunks()
     dims = pc.mode(pc.list_value_length(drawn))[0]["mode"].as_py() if len(drawn) else 0
     rows = rows.filter(F.size("vector") == dims)
     learned = drawn.filter(pc.equal(pc.list_value_length(drawn), dims))
-    router = fit(matrix(learned), min(MOST_PARTS, round(rows.count() / PART_SIZE))) if dims else None
+    if not dims:
+        return rows.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
+    parts = max(1, round(rows.count() / PART_SIZE))
+    tops = parts if parts <= MOST_PARTS else min(MOST_PARTS, math.isqrt(parts) + 1)
+    routes = Routes(fit(matrix(learned), tops))
+    if tops < parts:
+        routes.inner = fit_inside(rows, routes.top, min(MOST_PARTS, -(-parts // tops)), sample)
 
     @F.arrow_udf("array<int>")
     def parts_of(vectors: pa.Array) -> pa.Array:
-        return pa.array(list(router.ranked(matrix(vectors))[:, : router.probes].astype(np.int32)), pa.list_(pa.int32()))
+        return pa.array(routes.parts(matrix(vectors)), pa.list_(pa.int32()))
 
     routed = rows.withColumn("parts", parts_of("vector"))
-    found_parts = routed.groupBy(F.col("parts")[0].alias("part")).count().collect() if router else []
-    searches = routed.filter("is_query").select(F.explode("parts").alias("part")).groupBy("part").count().collect() if router else []
+    index = routed.select(F.col("parts")[0].alias("part"), "vec_id", "vector")
+    asking = F.explode("parts").alias("part"), F.col("vec_id").alias("query_id"), F.col("vector").alias("point")
+    queries = routed.filter("is_query").select(*asking)
     # A part is dealt into cells: its rows one way and the queries that reach it another.
-    own = {r.part: -(-r["count"] // CELL_ROWS) for r in found_parts}
-    asked = {r.part: -(-r["count"] // CELL_ROWS) for r in searches}
-    cells = F.array(*(F.struct(F.lit(own.get(p, 1)).alias("own"), F.lit(asked.get(p, 1)).alias("asked")) for p in range(MOST_PARTS)))
-    index = routed.select(F.col("parts")[0].alias("part"), "vec_id", "vector").withColumn("cells", cells[F.col("part")])
-    index = index.withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col("cells.own")).cast("int"))
-    index = index.withColumn("asked", F.explode(F.sequence(F.lit(0), F.col("cells.asked") - 1))).drop("cells")
-    queries = routed.filter("is_query").select(F.explode("parts").alias("part"), "vec_id", "vector")
-    queries = queries.withColumn("cells", cells[F.col("part")])
-    queries = queries.withColumn("asked", F.pmod(F.xxhash64("vec_id"), F.col("cells.asked")).cast("int"))
-    queries = queries.withColumn("own", F.explode(F.sequence(F.lit(0), F.col("cells.own") - 1))).drop("cells")
+    rows_in, searches = (
+        some.groupBy("part").agg(F.ceil(F.count("*") / CELL_ROWS).alias(name)) for some, name in ((index, "owns"), (queries, "asks"))
+    )
+    cells = rows_in.join(searches, "part")
+    index = index.join(cells, "part").withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col("owns")).cast("int"))
+    index = index.withColumn("asked", F.explode(F.sequence(F.lit(0), (F.col("asks") - 1).cast("int")))).drop("owns", "asks")
+    queries = queries.join(cells, "part").withColumn("asked", F.pmod(F.xxhash64("query_id"), F.col("asks")).cast("int"))
+    queries = queries.withColumn("own", F.explode(F.sequence(F.lit(0), (F.col("owns") - 1).cast("int")))).drop("owns", "asks")
 
     columns = [("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]
     none = pa.schema(columns).empty_table()
