@@ -27,6 +27,7 @@ WORDS = 5
 FUNCTIONS = 64
 MOST_SPLITS = 8
 BLOCK = 512  # texts compared with each other at a time
+TEXT_BYTES = 4_000_000  # text cut into words at a time, which takes some twenty times its size
 WHITE_SPACE = r"[\s\v\x1C-\x1F\x{85}\p{Z}]+"
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -106,7 +107,7 @@ def first_buckets(docs: DataFrame, similarity: float, recall: float) -> DataFram
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for texts in blocks(batch["text"]):
+            for texts in blocks(batch["text"], TEXT_BYTES):
                 ids, documents = (batch[c].slice(at, len(texts)) for c in ("doc_id", "document"))
                 at += len(texts)
                 values, bounds = word_runs(texts)
@@ -147,7 +148,7 @@ def with_runs(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for texts in blocks(batch["text"]):
+            for texts in blocks(batch["text"], TEXT_BYTES):
                 part = batch.slice(at, len(texts))
                 at += len(texts)
                 values, bounds = word_runs(texts)
