@@ -19,8 +19,8 @@ from tillroll.session import warehouse
 
 def good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the documents that the quality classifier accepts."""
-    scored = quality_fm.score_quality(docs, read(spark, source_dir, "labels"))
-    return scored.filter("predicted = 1").select(*docs.columns)
+    rows = docs.select("doc_id", "text", "n_chars", F.struct("*").alias("row"))
+    return quality_fm.score_quality(rows, read(spark, source_dir, "labels")).filter("predicted = 1").select("row.*")
 
 
 def sound_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -1,6 +1,9 @@
 """Stages of the corpus pipeline on rows without ids and with repeated ones."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from tests.conftest import data_dir
 
 SCHEMA = "doc_id bigint, text string, source string"
 
@@ -23,3 +26,11 @@ def test_one_row_of_each_class_stays(spark):
     kept = corpus_pipeline.distinct_documents(spark, spark.createDataFrame(rows, SCHEMA), "")
     assert kept.columns == ["doc_id", "text", "source"]
     assert sorted((r.text or "") for r in kept.collect()) == ["", *(prose(i) for i in range(1, 5))]
+
+
+def test_good_documents_keep_all_their_columns(spark):
+    docs = spark.read.parquet(data_dir("sf0.001") + "/documents.parquet").withColumns({"score": F.lit("own"), "predicted": F.lit(7)})
+    kept = corpus_pipeline.good_documents(spark, docs, data_dir("sf0.001"))
+    assert kept.columns == docs.columns
+    assert 0 < kept.count() < docs.count()
+    assert kept.select("score", "predicted").distinct().collect() == [("own", 7)]
