@@ -49,6 +49,34 @@ def test_curve_and_moves_equal_their_sql(spark, folder):
         assert [r[3] for r in found] == pytest.approx([r[3] for r in wanted])
 
 
+def test_sequences_equal_a_count_of_all_choices_of_days(spark):
+    chance, names = np.random.default_rng(5), ("Beauty", "Clothing", "Electronics")
+    bought = {c: [(int(chance.integers(1, 9)), names[chance.integers(3)]) for _ in range(c % 8)] for c in range(1, 25)}
+    rows = [sale(c * 100 + i, f"2023-01-0{d}", c, name) for c, own in bought.items() for i, (d, name) in enumerate(own)]
+    rows += [sale(1, "2023-01-01", 99, " beauty"), sale(2, "2023-01-01", 98, "Toys")]  # one more customer, and one of none
+    bought[99] = [(1, "Beauty")]
+    held = [
+        {tuple(n for _, n in way) for k in range(4) for way in itertools.combinations(sorted(own), k)
+         if all(a[0] < b[0] for a, b in itertools.pairwise(way))}
+        for own in bought.values() if own
+    ]
+    count = {s: sum(s in own for own in held) for s in set().union(*held)}
+    wanted = {s: (len(s), n, n / len(held), n / count[s[:-1]]) for s, n in count.items() if len(s) > 1 and n / len(held) >= 0.2}
+    sales = sales_frame(spark, HEADER + "\n".join(rows))
+    found = journeys.purchase_sequences(sales, shortest=2, longest=3, least_support=0.2).collect()
+    assert {tuple(r.sequence): tuple(r)[1:] for r in found} == wanted
+    assert len(found) == len(wanted) > 5
+    assert journeys.purchase_sequences(sales.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_sequences_equal_their_sql(spark, folder):
+    found = sorted(tuple(r) for r in jobs.purchase_sequences(spark, data_dir(folder)).collect())
+    wanted = sorted(duckdb_over(data_dir(folder)).sql(jobs.PURCHASE_SEQUENCES_SQL).fetchall())
+    assert [r[:3] for r in found] == [r[:3] for r in wanted]
+    assert [x for r in found for x in r[3:]] == pytest.approx([x for r in wanted for x in r[3:]])
+
+
 def test_long_run_shares():
     moves = {("a", "a"): 1, ("a", "b"): 1, ("b", "a"): 3, ("b", "c"): 1, ("c", "a"): 5}
     shares = journeys.long_run_shares(moves)

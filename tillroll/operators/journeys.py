@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -140,3 +140,53 @@ def category_migration(sales: DataFrame, categories: tuple[str, ...] = ("Beauty"
     shares = long_run_shares(moves) or {}
     rows = [(a, b, n, n / leaving[a], shares.get(b)) for (a, b), n in sorted(moves.items())]
     return sales.sparkSession.createDataFrame(rows, MOVE_SCHEMA)
+
+
+def purchase_sequences(
+    sales: DataFrame,
+    categories: tuple[str, ...] = ("Beauty", "Clothing", "Electronics"),
+    shortest: int = 3,
+    longest: int = 4,
+    least_support: float = 0.05,
+) -> DataFrame:
+    """Orders of ``categories`` that at least the share ``least_support`` of all customers follow.
+
+    A customer follows a sequence of ``shortest`` to ``longest`` purchases by
+    making them on different days in that order, with any others in between.
+    ``continued`` is the share of those who followed all but the last purchase
+    and went on to make it too.
+
+    A customer is reduced to the categories of each day first, so the largest
+    account is as small as the calendar.  For each sequence only the earliest
+    day on which it can be complete is kept, as a later one never allows more.
+    """
+    name = F.initcap(F.trim("category"))
+    days = sales.select("customer_id", "sale_date", name.alias("category")).filter(F.col("category").isin(list(categories)))
+    customers = days.distinct().groupBy("customer_id").agg(F.collect_list(F.struct("sale_date", "category")).alias("bought"))
+
+    def next_step(followed: Column, category: Column) -> Column:
+        later = F.filter(
+            "bought",
+            lambda x: (x["category"] == category) & (followed["day"].isNull() | (x["sale_date"] > followed["day"])),
+        )
+        return F.struct(
+            F.concat(followed["sequence"], F.array(category)).alias("sequence"), F.array_min(later["sale_date"]).alias("day")
+        )
+
+    def with_longer(found: Column, length: Column) -> Column:
+        last = F.filter(found, lambda x: F.size(x["sequence"]) == length - 1)
+        offered = F.array(*map(F.lit, categories))
+        steps = F.flatten(F.transform(last, lambda x: F.transform(offered, lambda category: next_step(x, category))))
+        return F.concat(found, F.filter(steps, lambda x: x["day"].isNotNull()))
+
+    # All customers follow the empty sequence, so its count is their number.
+    start = F.array(F.struct(F.array().cast("array<string>").alias("sequence"), F.lit(None).cast("date").alias("day")))
+    followed = F.aggregate(F.sequence(F.lit(1), F.lit(longest)), start, with_longer)
+    counted = customers.select(F.inline(followed)).groupBy("sequence").agg(F.count("*").alias("customers"))
+    before = counted.select(F.col("sequence").alias("before"), F.col("customers").alias("began"))
+    shares = counted.withColumn("support", F.col("customers") / F.max("customers").over(Window.partitionBy()))
+    purchases = F.size("sequence")
+    kept = shares.filter((purchases >= shortest) & (F.col("support") >= least_support))
+    return kept.join(before, F.slice("sequence", 1, purchases - 1) == F.col("before")).select(
+        "sequence", purchases.alias("purchases"), "customers", "support", (F.col("customers") / F.col("began")).alias("continued")
+    )
