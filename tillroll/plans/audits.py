@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import prepare, quality, reports
+from tillroll.operators import labels, prepare, quality, reports
 from tillroll.plans.sqltext import AGE_GROUP, COMPLETE, INCOMPLETE, margin, r, with_clean
 from tillroll.sources import read_band_rules, read_sales
 
@@ -109,6 +109,11 @@ FROM retail_sales WHERE gender IS NOT NULL GROUP BY gender
 """
 
 
+def label_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every category and gender spelling with the label proposed for it."""
+    return labels.label_clusters(read_sales(spark, source_dir))
+
+
 def key_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Null, repeated and conflicting transaction ids, and whether a strict load may proceed."""
     return quality.key_integrity_check(read_sales(spark, source_dir))
