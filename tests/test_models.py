@@ -1,5 +1,6 @@
 """Approximate RFM scores, k-means segments and the revenue forecast."""
 
+import datetime as dt
 import math
 
 import pytest
@@ -60,3 +61,16 @@ def test_forecast_beats_the_mean_on_a_held_out_month(sales):
     model_error = sum(abs(r.forecast_revenue - r.revenue) for r in joined)
     naive_error = sum(abs(mean - r.revenue) for r in joined)
     assert len(joined) == 31 and model_error < naive_error
+
+
+def test_forecast_reads_the_sales_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(total):
+        read.add(1)
+        return total
+
+    days = [(dt.date(2023, 1, 1) + dt.timedelta(i), float(i % 7)) for i in range(59)]
+    sales = spark.createDataFrame(days, "sale_date date, total_sale double")
+    found = models.forecast_daily_revenue(sales.withColumn("total_sale", F.udf(seen, "double")("total_sale")))
+    assert found.count() == 31 and read.value == len(days)

@@ -182,7 +182,9 @@ def forecast_daily_revenue(sales: DataFrame, horizon_days: int | None = None) ->
     to the daily history with Spark ML; the horizon rows are generated by
     Spark from the last date, so nothing is fixed in advance.
     """
-    history = daily_revenue(sales)
+    ensure_checkpoint_dir(sales.sparkSession)
+    # One row per day, read by every step below; the sales are read once.
+    history = daily_revenue(sales).checkpoint()
     bounds = history.agg(F.min("sale_date").alias("first"), F.max("sale_date").alias("last")).first()
     if bounds["first"] is None:
         return sales.sparkSession.createDataFrame([], "sale_date date, day_of_week string, forecast_revenue double")
