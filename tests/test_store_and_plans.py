@@ -1,5 +1,6 @@
 """Versioned tables, published views and the shape of the physical plans."""
 
+import datetime as dt
 import tempfile
 from concurrent.futures import ThreadPoolExecutor
 
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.helpers import rows_of
-from tillroll.operators import customers, prepare, reports, rfm
+from tillroll.operators import customers, prepare, quality, reports, rfm
 from tillroll.plans import load, suite
 from tillroll.plans import reports as plan_reports
 from tillroll.plans.reports import loaded_sales
@@ -132,3 +133,21 @@ def test_report_suite_stores_every_report_as_computed_on_the_snapshot(spark):
         stored = spark.read.parquet(r["path"])
         assert stored.count() == r["rows"]
         assert rows_of(stored) == rows_of(suite.REPORTS[r["report"]](sales)), r["report"]
+
+
+def test_cleaning_shuffles_each_row_once(spark):
+    sales = read_sales(spark, data_dir("sf0.001"))
+    for rows in (prepare.clean_sales(sales), quality.row_versions(sales)):
+        assert _plan(rows).count("Exchange ") == 1
+
+
+def test_cube_counts_customers_without_repeating_them_for_each_level(spark):
+    columns = "sale_date date, category string, gender string, customer_id bigint, quantity int, total_sale double, cogs double"
+    rows = [(dt.date(2022, 1 + i % 3, 1), "ab"[i % 2], [None, "x", "y"][i % 5 % 3], [None, 1, 2, 3][i % 7 % 4], 1, 2.0, 1.0) for i in range(60)]
+    sales = spark.createDataFrame(rows, columns)
+    cube = reports.revenue_cube(sales)
+    assert not [line for line in _plan(cube).splitlines() if "Expand" in line and "customer_id" in line]
+    levels = ["month", "category", "gender"]
+    plain = sales.withColumn("month", F.date_format("sale_date", "yyyy-MM")).cube(*levels)
+    expected = plain.agg(F.count("*").alias("orders"), F.count_distinct("customer_id").alias("unique_customers"))
+    assert rows_of(cube.select(*levels, "orders", "unique_customers")) == rows_of(expected)
