@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.helpers import rows_of
-from tillroll.operators import customers, prepare, quality, reports, rfm
+from tillroll.operators import customers, feed, prepare, quality, reports, rfm
 from tillroll.plans import load, suite
 from tillroll.plans import reports as plan_reports
 from tillroll.plans.reports import loaded_sales
 from tillroll.schema import SALES_COLUMNS
-from tillroll.sources import read_sales, versioned
+from tillroll.sources import read_feed, read_sales, versioned
 
 
 def test_versions_are_new_and_prior_ones_stay_readable(spark):
@@ -91,6 +91,37 @@ def test_merge_is_idempotent(spark):
     assert spark.read.parquet(diff).count() == 0
 
 
+def test_load_and_merge_in_one_shuffle_equals_a_load_and_then_a_merge(spark):
+    raw = read_sales(spark, data_dir("sf0.001"))
+    changes = read_feed(spark, data_dir("sf0.001"))
+    fed = changes.select("transactions_id").distinct().orderBy("transactions_id").limit(20)
+    # Made-up defects on rows that the feed changes too: other versions and missing fields.
+    other = raw.join(fed, "transactions_id").select(raw.columns)
+    odd = raw.unionByName(other.filter("transactions_id % 2 = 0").withColumn("quantity", F.lit(99)))
+    odd = odd.withColumn("gender", F.when(F.col("transactions_id") % 7 > 0, F.col("gender")))
+    one, two = tempfile.mkdtemp(prefix="merge-"), tempfile.mkdtemp(prefix="merge-")
+    loaded, merged, diff = load.load_and_merge(odd, changes, one)
+    start = load.split_load(odd, two)
+    paths = (start, *load.run_merge(spark, changes, two, start))
+    for found, expected in zip((loaded, merged, diff), paths, strict=True):
+        assert rows_of(spark.read.parquet(found)) == rows_of(spark.read.parquet(expected))
+    assert rows_of(versioned.read_latest(spark, f"{one}/quarantine")) == rows_of(versioned.read_latest(spark, f"{two}/quarantine"))
+    plan = _plan(feed.versions_with_changes(quality.row_versions(raw), changes))
+    assert plan.count("Exchange ") == 3  # the raw rows once; the feed for its copies, then by transaction
+
+
+def test_snapshots_are_written_without_another_shuffle(spark):
+    target = tempfile.mkdtemp(prefix="load-")
+    versions = versioned.write_version(quality.row_versions(read_sales(spark, data_dir("sf0.001"))), f"{target}/versions")
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("snapshot", "one write")
+    kept = spark.read.parquet(versions).filter("_versions = 1")
+    load.write_snapshot(kept, target, {})
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages = [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("snapshot")]
+    assert all(n == 1 for n in stages)
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
