@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import conform, feed
 from tillroll.plans.exports import PARSED_LINES
-from tillroll.plans.load import LATEST_FEED, LOADED_COLUMNS_SQL, publish_views, read_snapshot, run_merge, split_load
+from tillroll.plans.load import LATEST_FEED, LOADED_COLUMNS_SQL, load_and_merge, publish_views, read_snapshot
 from tillroll.plans.reports import COLS11, loaded_sales
 from tillroll.plans.sqltext import CLEAN_SALES, MONTH, r, xs
 from tillroll.schema import SALES_COLUMNS
@@ -50,8 +50,7 @@ def consolidated_sales(spark: SparkSession, source_dir: str) -> DataFrame:
             f"{target}/feed_quarantine": conform.misfit_rows(changes),
         }
     )
-    loaded = split_load(conform.fitting_rows(pool), target)
-    snapshot, _ = run_merge(spark, conform.fitting_rows(changes), target, loaded)
+    _, snapshot, _ = load_and_merge(conform.fitting_rows(pool), conform.fitting_rows(changes), target)
     publish_views(spark, snapshot)
     return read_snapshot(spark, snapshot)
 
