@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tests.helpers import rows_of
 from tillroll.operators import customers, feed, prepare, quality, reports, rfm
-from tillroll.plans import load, suite
+from tillroll.plans import load, star, suite
 from tillroll.plans import reports as plan_reports
 from tillroll.plans.reports import loaded_sales
 from tillroll.schema import SALES_COLUMNS
@@ -182,3 +182,12 @@ def test_cube_counts_customers_without_repeating_them_for_each_level(spark):
     plain = sales.withColumn("month", F.date_format("sale_date", "yyyy-MM")).cube(*levels)
     expected = plain.agg(F.count("*").alias("orders"), F.count_distinct("customer_id").alias("unique_customers"))
     assert rows_of(cube.select(*levels, "orders", "unique_customers")) == rows_of(expected)
+
+
+def test_facts_and_customer_versions_share_stored_profile_days(spark):
+    sales = loaded_sales(spark, data_dir("sf0.001"))
+    days = spark.read.parquet(versioned.write_version(customers.profile_days(sales), tempfile.mkdtemp(prefix="days-")))
+    assert rows_of(star.sales_facts(sales, days)) == rows_of(star.sales_facts(sales))
+    assert rows_of(customers.customer_history(sales, days)) == rows_of(customers.customer_history(sales))
+    assert _plan(customers.customer_history(sales, days)).count("Scan parquet") == 1
+    assert "BroadcastHashJoin" not in _plan(star.sales_facts(sales, days))

@@ -218,7 +218,7 @@ def approx_category_affinity(sales: DataFrame, more_than: int = 5, rsd: float =
     )
 
 
-def _profile_days(sales: DataFrame) -> DataFrame:
+def profile_days(sales: DataFrame) -> DataFrame:
     """Gender and age group of each customer's last sale on each day, and whether they equal those of the day before it.
 
     Rows are reduced to one per customer and day, so even the walk-in account
@@ -234,12 +234,13 @@ def _profile_days(sales: DataFrame) -> DataFrame:
     return days.withColumn("_same", same)
 
 
-def customer_history(sales: DataFrame) -> DataFrame:
+def customer_history(sales: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Versions of each customer's gender and age group with validity dates, for joins as of a sale.
 
-    A day counts with its last sale.
+    A day counts with its last sale.  ``days`` are the ``profile_days`` of the sales, if they are stored.
     """
-    starts = _profile_days(sales).filter(~F.col("_same")).withColumnRenamed("sale_date", "valid_from")
+    days = profile_days(sales) if days is None else days
+    starts = days.filter(~F.col("_same")).withColumnRenamed("sale_date", "valid_from")
     following = F.lead("valid_from").over(Window.partitionBy("customer_id").orderBy("valid_from"))
     return starts.select(
         "customer_id",
@@ -251,22 +252,25 @@ def customer_history(sales: DataFrame) -> DataFrame:
     )
 
 
-def sales_with_profile(sales: DataFrame) -> DataFrame:
+def sales_with_profile(sales: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Each sale with the version of its customer that is valid on its day: ``profile_from, profile_gender, profile_age_group``.
 
     The version is found once for each customer and day, so sales are joined by
-    equal keys and never paired with all versions of their customer.
+    equal keys and never paired with all versions of their customer.  ``days``
+    are the ``profile_days`` of the sales, if they are stored.
     """
     so_far = Window.partitionBy("customer_id").orderBy("sale_date")
     start = F.last(F.when(~F.col("_same"), F.col("sale_date")), ignorenulls=True).over(so_far)
-    days = _profile_days(sales).select(
+    days = profile_days(sales) if days is None else days
+    days = days.select(
         "customer_id",
         "sale_date",
         start.alias("profile_from"),
         F.col("gender").alias("profile_gender"),
         F.col("age_group").alias("profile_age_group"),
     )
-    return sales.join(days, ["customer_id", "sale_date"])
+    # Stored days compress so well that the size of their files would have them broadcast, however many they are.
+    return sales.join(days.hint("merge"), ["customer_id", "sale_date"])
 
 
 def customer_value_by_category_tier(sales: DataFrame) -> DataFrame:

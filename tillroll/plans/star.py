@@ -32,8 +32,8 @@ def category_name() -> Column:
     return F.when(F.initcap(name).isin(CANONICAL_CATEGORIES), F.initcap(name)).otherwise(name)
 
 
-def sales_facts(sales: DataFrame) -> DataFrame:
-    return customers.sales_with_profile(sales).select(
+def sales_facts(sales: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    return customers.sales_with_profile(sales, days).select(
         "transactions_id",
         "sale_date",
         "customer_id",
@@ -70,11 +70,17 @@ def check_keys(facts: DataFrame, dimension: DataFrame, keys: list[str]) -> None:
 
 
 def sales_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store the fact table and its dimensions, check their keys and publish all as catalog views."""
-    target, sales = warehouse_for(spark, source_dir) + "/star", loaded_sales(spark, source_dir)
-    paths = {FACTS: versioned.write_version(sales_facts(sales), f"{target}/{FACTS}")}
+    """Store the fact table and its dimensions, check their keys and publish all as catalog views.
+
+    The facts and the customer dimension both read the cleaned sales and the
+    profile of each customer and day, so these are worked out once and stored.
+    """
+    target = warehouse_for(spark, source_dir) + "/star"
+    sales = spark.read.parquet(versioned.write_version(loaded_sales(spark, source_dir), f"{target}/cleaned"))
+    days = spark.read.parquet(versioned.write_version(customers.profile_days(sales), f"{target}/profile_days"))
+    paths = {FACTS: versioned.write_version(sales_facts(sales, days), f"{target}/{FACTS}")}
     facts = spark.read.parquet(paths[FACTS])
-    history = customers.customer_history(sales).withColumnRenamed("valid_from", "profile_from")
+    history = customers.customer_history(sales, days).withColumnRenamed("valid_from", "profile_from")
     tables = {
         "sales_dates": date_dimension(facts),
         "sales_categories": facts.select("category", F.col("category").isin(CANONICAL_CATEGORIES).alias("known")).distinct(),
