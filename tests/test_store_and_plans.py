@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.helpers import rows_of
-from tillroll.operators import customers, feed, prepare, quality, reports, rfm
+from tillroll.operators import customers, feed, prepare, quality, reports, repurchase, rfm
 from tillroll.plans import load, star, suite
 from tillroll.plans import reports as plan_reports
 from tillroll.plans.reports import loaded_sales
@@ -184,6 +184,13 @@ def test_cube_counts_customers_without_repeating_them_for_each_level(spark):
     assert rows_of(cube.select(*levels, "orders", "unique_customers")) == rows_of(expected)
 
 
+def test_purchase_days_of_a_customer_are_stored_together(spark):
+    rows = [(n % 5, dt.date(2022, 1, 1 + n % 28)) for n in range(280)]
+    days = repurchase.purchase_days(spark.createDataFrame(rows, "customer_id long, sale_date date").repartition(4))
+    parts = days.groupBy("customer_id").agg(F.count_distinct(F.spark_partition_id()).alias("parts"))
+    assert {r.customer_id: r.parts for r in parts.collect()} == dict.fromkeys(range(5), 1)
+
+
 def test_facts_and_customer_versions_share_stored_profile_days(spark):
     sales = loaded_sales(spark, data_dir("sf0.001"))
     days = spark.read.parquet(versioned.write_version(customers.profile_days(sales), tempfile.mkdtemp(prefix="days-")))
