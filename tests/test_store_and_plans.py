@@ -187,7 +187,7 @@ def test_cube_counts_customers_without_repeating_them_for_each_level(spark):
 def test_purchase_days_of_a_customer_are_stored_together(spark):
     rows = [(n % 5, dt.date(2022, 1, 1 + n % 28)) for n in range(280)]
     days = repurchase.purchase_days(spark.createDataFrame(rows, "customer_id long, sale_date date").repartition(4))
-    parts = days.groupBy("customer_id").agg(F.count_distinct(F.spark_partition_id()).alias("parts"))
+    parts = days.withColumn("part", F.spark_partition_id()).groupBy("customer_id").agg(F.count_distinct("part").alias("parts"))
     assert {r.customer_id: r.parts for r in parts.collect()} == dict.fromkeys(range(5), 1)
 
 
