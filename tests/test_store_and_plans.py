@@ -145,7 +145,9 @@ def test_scan_prunes_columns_and_cleaning_uses_hash_aggregation(spark):
     assert "PushedFilters: [IsNotNull(category), EqualTo(category,Beauty)]" in plan
     assert "ReadSchema: struct<category:string>" in plan
     cleaned = _plan(prepare.clean_sales(sales))
-    assert "HashAggregate" in cleaned and "SortAggregate" not in cleaned
+    # Hash tables of whole rows would hold a task's input in memory again, beside the sort.
+    assert "SortAggregate" in cleaned and "HashAggregate" not in cleaned
+    assert cleaned.count("Sort [") == 1
 
 
 def test_tiles_do_not_use_a_single_partition_window(spark):
