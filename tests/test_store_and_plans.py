@@ -12,7 +12,7 @@ from tillroll.operators import customers, feed, prepare, quality, reports, repur
 from tillroll.plans import load, star, suite
 from tillroll.plans import reports as plan_reports
 from tillroll.plans.reports import loaded_sales
-from tillroll.schema import SALES_COLUMNS
+from tillroll.schema import SALES_COLUMNS, SALES_SCHEMA
 from tillroll.sources import read_feed, read_sales, versioned
 
 
@@ -174,6 +174,21 @@ def test_cleaning_shuffles_each_row_once(spark):
         assert _plan(rows).count("Exchange ") == 1
 
 
+def test_versions_of_rows_are_counted_with_one_sort(spark):
+    columns = "transactions_id long, category string, quantity int"
+    # Made up: copies, conflicting versions, missing values and a missing id.
+    rows = [(1, "a", 1), (1, "a", 1), (2, "a", 1), (2, "b", 1), (2, "b", 1), (3, None, 2), (3, None, 2), (4, "c", 3), (None, "a", 1), (None, "a", 1)]
+    raw = spark.createDataFrame(rows, columns)
+    raw = raw.select(*[F.col(c) if c in raw.columns else F.lit(None).cast(SALES_SCHEMA[c].dataType).alias(c) for c in SALES_COLUMNS])
+    found = quality.row_versions(raw)
+    assert "Aggregate" not in _plan(found) and _plan(found).count("Sort [") == 1
+    counted = {(r.transactions_id, r.category, r.quantity, r["_copies"], r["_versions"]) for r in found.collect()}
+    assert counted == {(1, "a", 1, 2, 1), (2, "a", 1, 1, 2), (2, "b", 1, 2, 2), (3, None, 2, 2, 1), (4, "c", 3, 1, 1), (None, "a", 1, 2, 1)}
+    assert found.count() == len(counted)
+    kept = prepare.single_version_rows(raw).select("transactions_id", "category", "quantity")
+    assert rows_of(kept) == rows_of(spark.createDataFrame([(1, "a", 1), (3, None, 2), (4, "c", 3), (None, "a", 1)], columns))
+
+
 def test_cube_counts_customers_without_repeating_them_for_each_level(spark):
     columns = "sale_date date, category string, gender string, customer_id bigint, quantity int, total_sale double, cogs double"
     rows = [(dt.date(2022, 1 + i % 3, 1), "ab"[i % 2], [None, "x", "y"][i % 5 % 3], [None, 1, 2, 3][i % 7 % 4], 1, 2.0, 1.0) for i in range(60)]
