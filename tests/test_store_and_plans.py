@@ -189,6 +189,11 @@ def test_versions_of_rows_are_counted_with_one_sort(spark):
     assert rows_of(kept) == rows_of(spark.createDataFrame([(1, "a", 1), (3, None, 2), (4, "c", 3), (None, "a", 1)], columns))
 
 
+def test_segments_by_cohort_read_the_sales_for_the_scores_only(spark):
+    sales = loaded_sales(spark, data_dir("sf0.001"))
+    assert "FileScan parquet" not in _plan(rfm.rfm_segment_by_cohort(sales))  # the stored scores hold the first purchase too
+
+
 def test_cube_counts_customers_without_repeating_them_for_each_level(spark):
     columns = "sale_date date, category string, gender string, customer_id bigint, quantity int, total_sale double, cogs double"
     rows = [(dt.date(2022, 1 + i % 3, 1), "ab"[i % 2], [None, "x", "y"][i % 5 % 3], [None, 1, 2, 3][i % 7 % 4], 1, 2.0, 1.0) for i in range(60)]

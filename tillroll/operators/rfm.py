@@ -34,9 +34,10 @@ FALLBACK_SEGMENT = "Lost Customers"
 
 
 def rfm_values(sales: DataFrame) -> DataFrame:
-    """Per customer: last purchase, days from it to the table's latest date, rows and exact spend."""
+    """Per customer: first and last purchase, days from it to the table's latest date, rows and exact spend."""
     anchor = latest_sale_date(sales)
     per_customer = sales.groupBy("customer_id").agg(
+        F.min("sale_date").alias("_first_purchase_date"),
         F.max("sale_date").alias("last_purchase_date"),
         F.count(F.lit(1)).alias("frequency"),
         money.exact_sum("total_sale").alias("_monetary"),
@@ -50,7 +51,7 @@ def _score(df: DataFrame, key, name: str) -> DataFrame:
 
 def rfm_scores(sales: DataFrame, best_is_high: bool = False) -> DataFrame:
     """Per customer recency, frequency, monetary and their three quintile scores."""
-    return _scored(sales, best_is_high).drop("_monetary")
+    return _scored(sales, best_is_high).drop("_monetary", "_first_purchase_date")
 
 
 def _scored(sales: DataFrame, best_is_high: bool) -> DataFrame:
@@ -81,6 +82,7 @@ def _scored(sales: DataFrame, best_is_high: bool) -> DataFrame:
         "m_score",
         (F.col("r_score") + F.col("f_score") + F.col("m_score")).alias("rfm_total"),
         "_monetary",
+        "_first_purchase_date",
     )
 
 
@@ -126,11 +128,10 @@ def rfm_segments(sales: DataFrame, best_is_high: bool = False) -> DataFrame:
 
 def rfm_segment_by_cohort(sales: DataFrame) -> DataFrame:
     """Customers and revenue per first-purchase month and RFM segment."""
-    cohorts = sales.groupBy("customer_id").agg(calendar.month_text(F.min("sale_date")).alias("cohort"))
-    segments = customer_segments(sales).select("customer_id", "customer_segment", "_monetary")
+    cohort = calendar.month_text("_first_purchase_date").alias("cohort")
     return (
-        segments.join(cohorts, "customer_id")
-        .groupBy("cohort", "customer_segment")
+        customer_segments(sales)
+        .groupBy(cohort, "customer_segment")
         .agg(
             F.count(F.lit(1)).alias("customer_count"),
             money.rounded(F.sum("_monetary")).alias("revenue"),
