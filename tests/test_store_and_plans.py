@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.helpers import rows_of
-from tillroll.operators import customers, feed, prepare, quality, reports, repurchase, rfm
+from tillroll.operators import customers, feed, journeys, prepare, quality, reports, repurchase, rfm
 from tillroll.plans import load, star, suite
 from tillroll.plans import reports as plan_reports
 from tillroll.plans.reports import loaded_sales
@@ -194,6 +194,12 @@ def test_segments_by_cohort_read_the_sales_for_the_scores_only(spark):
     assert "FileScan parquet" not in _plan(rfm.rfm_segment_by_cohort(sales))  # the stored scores hold the first purchase too
 
 
+def test_purchase_sequences_shuffle_customers_once(spark):
+    sales = spark.read.parquet(data_dir("sf0.001") + "/retail_sales.parquet")
+    exchanges = [line for line in _plan(journeys.purchase_sequences(sales)).splitlines() if "Exchange hashpartitioning(" in line]
+    assert exchanges and not any("sale_date" in line for line in exchanges)
+
+
 def test_cube_counts_customers_without_repeating_them_for_each_level(spark):
     columns = "sale_date date, category string, gender string, customer_id bigint, quantity int, total_sale double, cogs double"
     rows = [(dt.date(2022, 1 + i % 3, 1), "ab"[i % 2], [None, "x", "y"][i % 5 % 3], [None, 1, 2, 3][i % 7 % 4], 1, 2.0, 1.0) for i in range(60)]

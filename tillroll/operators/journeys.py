@@ -156,33 +156,38 @@ def purchase_sequences(
     ``continued`` is the share of those who followed all but the last purchase
     and went on to make it too.
 
-    A customer is reduced to the categories of each day first, so the largest
+    A customer is reduced to the days of each category first, so the largest
     account is as small as the calendar.  For each sequence only the earliest
     day on which it can be complete is kept, as a later one never allows more.
     """
     name = F.initcap(F.trim("category"))
-    days = sales.select("customer_id", "sale_date", name.alias("category")).filter(F.col("category").isin(list(categories)))
-    customers = days.distinct().groupBy("customer_id").agg(F.collect_list(F.struct("sale_date", "category")).alias("bought"))
-
-    def next_step(followed: Column, category: Column) -> Column:
-        later = F.filter(
-            "bought",
-            lambda x: (x["category"] == category) & (followed["day"].isNull() | (x["sale_date"] > followed["day"])),
-        )
-        return F.struct(
-            F.concat(followed["sequence"], F.array(category)).alias("sequence"), F.array_min(later["sale_date"]).alias("day")
-        )
+    bought = sales.select("customer_id", "sale_date", name.alias("category")).filter(F.col("category").isin(list(categories)))
+    days = [F.collect_set(F.when(F.col("category") == c, F.col("sale_date"))) for c in categories]
+    customers = bought.groupBy("customer_id").agg(F.array(*days).alias("offered"))
+    # A sequence is counted as a number with a digit for each purchase, from 1, which is its category's place.
+    base = len(categories) + 1
+
+    def next_step(followed: Column, days: Column, place: Column) -> Column:
+        later = F.filter(days, lambda day: followed["day"].isNull() | (day > followed["day"]))
+        number = followed["number"] * base + place + 1
+        return F.struct(number.alias("number"), (followed["purchases"] + 1).alias("purchases"), F.array_min(later).alias("day"))
 
     def with_longer(found: Column, length: Column) -> Column:
-        last = F.filter(found, lambda x: F.size(x["sequence"]) == length - 1)
-        offered = F.array(*map(F.lit, categories))
-        steps = F.flatten(F.transform(last, lambda x: F.transform(offered, lambda category: next_step(x, category))))
+        last = F.filter(found, lambda x: x["purchases"] == length - 1)
+        steps = F.flatten(F.transform(last, lambda x: F.transform("offered", lambda days, place: next_step(x, days, place))))
         return F.concat(found, F.filter(steps, lambda x: x["day"].isNotNull()))
 
     # All customers follow the empty sequence, so its count is their number.
-    start = F.array(F.struct(F.array().cast("array<string>").alias("sequence"), F.lit(None).cast("date").alias("day")))
-    followed = F.aggregate(F.sequence(F.lit(1), F.lit(longest)), start, with_longer)
-    counted = customers.select(F.inline(followed)).groupBy("sequence").agg(F.count("*").alias("customers"))
+    none = F.struct(F.lit(0).cast("long").alias("number"), F.lit(0).alias("purchases"), F.lit(None).cast("date").alias("day"))
+    followed = F.aggregate(F.sequence(F.lit(1), F.lit(longest)), F.array(none), with_longer)
+    numbers = customers.select(F.inline(followed)).groupBy("number", "purchases").agg(F.count("*").alias("customers"))
+
+    def category(purchase: Column) -> Column:
+        digit = F.floor(F.col("number") / F.pow(F.lit(base), F.col("purchases") - purchase)) % base
+        return F.element_at(F.array(*map(F.lit, categories)), digit.cast("int"))
+
+    sequence = F.when(F.col("purchases") > 0, F.transform(F.sequence(F.lit(1), F.col("purchases")), category))
+    counted = numbers.select(F.coalesce(sequence, F.array().cast("array<string>")).alias("sequence"), "customers")
     before = counted.select(F.col("sequence").alias("before"), F.col("customers").alias("began"))
     shares = counted.withColumn("support", F.col("customers") / F.max("customers").over(Window.partitionBy()))
     purchases = F.size("sequence")
