@@ -57,6 +57,18 @@ def test_reports_publish_where_nothing_was_loaded(spark):
         assert rows_of(spark.table("vw_executive_summary")) == rows_of(found)
 
 
+def test_suite_publishes_the_dashboards_it_reports(spark):
+    source = tempfile.mkdtemp(prefix="source-")
+    read_sales(spark, data_dir("sf0.001")).write.parquet(f"{source}/retail_sales.parquet")
+    paths = {r.report: r.path for r in suite.business_report_suite(spark, source).collect()}
+    for name in ("executive_summary", "customer_360"):
+        assert versioned.shown_path(spark, f"vw_{name}") == paths[name]
+
+
+def test_overview_does_not_multiply_rows(spark):
+    assert "Expand" not in _plan(reports.dataset_overview(read_sales(spark, data_dir("sf0.001"))))
+
+
 def test_months_of_a_snapshot_are_read_alone_and_misfits_are_listed(spark):
     target = tempfile.mkdtemp(prefix="load-")
     raw = read_sales(spark, data_dir("sf0.001"))

@@ -28,7 +28,7 @@ def store_day_ledger(parsed: DataFrame) -> DataFrame:
     sold = clean_versions(versions).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("orders"),
         money.exact_sum("total_sale").alias("revenue"),
-        F.sum(money.exact("total_sale") - money.exact("cogs")).alias("profit"),
+        money.exact_sum("total_sale", "cogs").alias("profit"),
     )
     both = files.withColumn("files", F.lit(1)).unionByName(sold, allowMissingColumns=True)
     date = F.regexp_extract("file_name", FILE_NAME, 2).try_cast("date")
