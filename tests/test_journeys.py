@@ -32,6 +32,18 @@ def test_visits_cross_midnight_and_end_after_half_an_hour(spark):
     ]
 
 
+def test_visits_go_on_after_any_sale_of_the_slot_before(spark):
+    rows = [
+        sale(1, "2023-01-01", 1, "Beauty", "10:00:00"), sale(2, "2023-01-01", 1, "Clothing", "10:01:00"),
+        sale(3, "2023-01-01", 1, "Beauty", "10:29:00"), sale(4, "2023-01-01", 1, "Clothing", "10:59:00"),
+    ]
+    visits = journeys.shopping_sprees(sales_frame(spark, HEADER + "\n".join(rows)))
+    assert [(r.purchases, r.categories, r.revenue) for r in visits.collect()] == [(4, ["Beauty", "Clothing"], 40.0)]
+    # Categories are listed once, for whole visits, after sales were summed up.
+    plan = visits._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("ObjectHashAggregate(") == 2
+
+
 def test_survival_counts_open_waits(spark):
     days = {1: [1, 3, 10], 2: [3], 3: [8, 9], 4: [10]}  # waits of 2, 7 and 1 days; open ones of 0, 7, 1 and 0 days
     rows = [sale(c * 100 + d, f"2023-01-{d:02}", c) for c, found in days.items() for d in found] + [sale(1, "2023-01-10", 1)]

@@ -1,8 +1,8 @@
 """What customers do from one purchase to the next: visits, waits and moves between categories.
 
-Rows are worked on per customer and day first, and only the reduced days are
-put in order per customer.  So an account with a large share of all sales is
-spread over as many tasks as it has days.
+Rows are worked on per customer and day, or a part of it, first, and only what
+is left is put in order per customer.  So an account with a large share of all
+sales is spread over as many tasks as it has days.
 """
 
 from __future__ import annotations
@@ -28,44 +28,37 @@ MOVE_SCHEMA = T.StructType(
 )
 
 
-def _join_visits(parts: DataFrame, keys: list[str], pause: int) -> DataFrame:
-    """Join the parts of visits that follow each other within ``pause`` seconds among the rows of the same ``keys``."""
-    in_order = Window.partitionBy(*keys).orderBy("first", "last")
-    apart = F.coalesce(F.col("first") - F.lag("last").over(in_order) > pause, F.lit(False))
-    numbered = parts.withColumn("apart", apart).withColumn("visit", F.count_if("apart").over(in_order))
-    return numbered.groupBy(*keys, "visit").agg(
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
-        F.sum("purchases").alias("purchases"),
-        F.array_distinct(F.flatten(F.collect_set("categories"))).alias("categories"),
-        F.sum("revenue").alias("revenue"),
-    )
-
-
 def shopping_sprees(sales: DataFrame, pause_minutes: int = 30) -> DataFrame:
     """Each customer's visits: sales with at most ``pause_minutes`` between one and the next, across midnight too.
 
-    Rows without a valid time of day take no part.
+    Rows without a valid time of day take no part.  A customer's sales within
+    one slot as long as the pause always belong together, so they are summed up
+    by slot and category first.  Only these sums are put in order, and their
+    number is bounded by the calendar.
     """
-    moment = calendar.epoch_seconds_utc("sale_date", "sale_time")
+    pause = pause_minutes * 60
     timed = sales.filter(F.col("sale_time").rlike(SALE_TIME_PATTERN)).select(
-        "customer_id",
-        "sale_date",
-        moment.alias("first"),
-        moment.alias("last"),
-        F.lit(1).cast(T.LongType()).alias("purchases"),
-        F.array("category").alias("categories"),
-        money.exact("total_sale").alias("revenue"),
+        "customer_id", "category", "total_sale", calendar.epoch_seconds_utc("sale_date", "sale_time").alias("moment")
     )
-    in_day = _join_visits(timed, ["customer_id", "sale_date"], pause_minutes * 60)
-    return _join_visits(in_day.drop("visit"), ["customer_id"], pause_minutes * 60).select(
-        "customer_id",
-        F.timestamp_seconds("first").alias("started_at"),
-        F.timestamp_seconds("last").alias("ended_at"),
-        "purchases",
-        F.array_sort("categories").alias("categories"),
-        money.rounded("revenue").alias("revenue"),
+    slots = timed.groupBy("customer_id", F.floor(F.col("moment") / max(pause, 1)).alias("slot"), "category").agg(
+        F.min("moment").alias("first"),
+        F.max("moment").alias("last"),
+        F.count(F.lit(1)).alias("purchases"),
+        money.exact_sum("total_sale").alias("revenue"),
     )
+    in_order = Window.partitionBy("customer_id").orderBy("first", "last")
+    # Categories of one slot overlap, so the sale before may be in any row before.
+    before = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("first") - before > pause, F.lit(False))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = slots.withColumn("apart", apart).withColumn("visit", F.count_if("apart").over(so_far))
+    return numbered.groupBy("customer_id", "visit").agg(
+        F.timestamp_seconds(F.min("first")).alias("started_at"),
+        F.timestamp_seconds(F.max("last")).alias("ended_at"),
+        F.sum("purchases").alias("purchases"),
+        F.array_sort(F.collect_set("category")).alias("categories"),
+        money.rounded(F.sum("revenue")).alias("revenue"),
+    ).drop("visit")
 
 
 def customer_survival(sales: DataFrame) -> DataFrame:
